@@ -34,11 +34,21 @@ def lane_of(origin: Column, destination: Column) -> Column:
 
 
 def utilization(booked: Column, available: Column, digits: int = 4) -> Column:
-    """Booked over available capacity, exact and rounded half-up; NULL unless available > 0. Not capped."""
+    """Booked over available capacity, exact and rounded half-up; NULL unless available > 0. Not capped.
+
+    The double quotient decides the rounding whenever it is clearly away
+    from a half-way point; only quotients within 1e-6 of one (or huge ones)
+    are recomputed exactly in decimals.
+    """
     scale = F.lit(10**EXACT_SCALE)
     scaled_booked = booked.cast(f"decimal(38,{EXACT_SCALE})") * scale
     scaled_available = available.cast(f"decimal(38,{EXACT_SCALE})") * scale
-    return F.when(available > 0, half_up_quotient(scaled_booked, scaled_available, digits))
+    exact = half_up_quotient(scaled_booked, scaled_available, digits)
+    shifted = F.abs(booked / available) * F.lit(float(10**digits))
+    distance = F.abs(shifted - F.floor(shifted) - F.lit(0.5))
+    fast = F.signum(booked) * F.floor(shifted + F.lit(0.5)) / F.lit(float(10**digits))
+    safe = (distance > F.lit(1e-6)) & (shifted < F.lit(1e9))
+    return F.when(available > 0, F.when(safe, fast).otherwise(exact))
 
 
 def defect_count(flags: Sequence[str] = DEFECT_FLAGS) -> Column:
@@ -71,5 +81,10 @@ def clean_bookings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     every other row is kept, repeats included. ``keep`` names extra landed
     columns (such as ``landed_at``) to carry after the silver columns.
     """
-    typed = cast_bookings(raw.filter(F.col("booking_id").isNotNull()))
-    return with_derived_fields(typed).select(*SILVER_COLUMNS, *keep)
+    return clean_typed(cast_bookings(raw), keep)
+
+
+def clean_typed(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver from records whose timestamps are already parsed (see :func:`cast_bookings`)."""
+    kept = typed.filter(F.col("booking_id").isNotNull())
+    return with_derived_fields(kept).select(*SILVER_COLUMNS, *keep)

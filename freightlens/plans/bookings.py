@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import clean, expectations, marts
 from freightlens.session import work_dir
-from freightlens.sources.tables import read_table, write_table
+from freightlens.sources.tables import read_table, spread, write_table
 
 
 def booking_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "booking_records")
+    """The landed booking records, spread over the cluster's task slots."""
+    return spread(read_table(spark, data_dir, "booking_records"))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +28,14 @@ def write_silver(records: DataFrame, path: str) -> tuple[DataFrame, dict]:
     The counts come from an :class:`Observation` on the landed rows, so no
     second scan is needed; the dropped rows are those failing ``valid_booking_id``.
     """
-    rules = expectations.booking_rules()
+    rules = expectations.booking_rules(parsed=True)
     observation = Observation("booking_expectations")
-    observed = records.observe(
+    observed = clean.cast_bookings(records).observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(~F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules],
     )
-    stored = write_table(clean.clean_bookings(observed), path)
+    stored = write_table(clean.clean_typed(observed), path)
     return stored, observation.get
 
 
