@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,8 +78,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "refresh")
     stored, _ = write_silver(booking_records(spark, data_dir), f"{base}/bookings_clean")
     tables = {"bookings_clean": stored}
-    for name, build in marts.MART_BUILDERS.items():
-        tables[name] = write_table(build(stored), f"{base}/{name}")
+    # The six marts are independent jobs over the stored silver; submitting them
+    # together lets the scheduler overlap their scans and small final stages.
+    with ThreadPoolExecutor(max_workers=len(marts.MART_BUILDERS)) as pool:
+        futures = {
+            name: pool.submit(write_table, build(stored), f"{base}/{name}") for name, build in marts.MART_BUILDERS.items()
+        }
+        for name, future in futures.items():
+            tables[name] = future.result()
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
         for name, df in tables.items()
