@@ -64,8 +64,8 @@ def export_preview(silver: DataFrame, path: str, n: int = 200) -> DataFrame:
     """Write the ``n`` earliest bookings as one CSV file with a header; returns the rows read back.
 
     The preview is bounded by ``n``, so gathering it into one file is safe.
-    An empty text is written quoted (``""``) and NULL as nothing, so both
-    read back as they were.
+    An empty text is written quoted (``""``) and NULL as nothing, and
+    padding is kept, so texts read back exactly as they were.
     """
     preview = earliest_bookings(silver, n)
     (
@@ -73,6 +73,8 @@ def export_preview(silver: DataFrame, path: str, n: int = 200) -> DataFrame:
         .write.mode("errorifexists")
         .option("header", True)
         .option("timestampFormat", LANDING_TS_OUTPUT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return (
