@@ -156,10 +156,14 @@ def defect_category_counts(flat: DataFrame) -> DataFrame:
     )
 
 
-def defect_category_by_channel(flat: DataFrame, current: DataFrame) -> DataFrame:
-    """Bookings per defect category and current channel, largest first."""
+def defect_category_by_channel(flat: DataFrame, channels: DataFrame) -> DataFrame:
+    """Bookings per defect category and current channel, largest first.
+
+    ``channels`` maps booking ids to their current channel; bookings absent
+    from it count under a NULL channel.
+    """
     latest = latest_answer_per_booking(flat)
-    channels = current.select("booking_id", "channel")
+    channels = channels.select("booking_id", "channel")
     return (
         latest.join(channels, "booking_id", "left")
         .groupBy("defect_category", "channel")

@@ -90,11 +90,11 @@ def kpis_by_customer(silver: DataFrame) -> DataFrame:
     """Headline KPIs per customer and its share of all bookings @4.
 
     A single customer may hold a large share of all rows; partial aggregation
-    folds its rows per task before the shuffle, and the grand total is summed
-    from the per-customer rows and broadcast as one row.
+    folds its rows per task before the shuffle. The grand total is a plain
+    row count (a scan of one column) broadcast as one row.
     """
     per_customer = kpis_by(silver, HEADLINE_KPIS, ["customer_id"])
-    grand = per_customer.agg(F.sum("bookings").alias("__all"))
+    grand = silver.agg(F.count(F.lit(1)).alias("__all"))
     return attach_single_row(per_customer, grand).select(
         *per_customer.columns, half_up_quotient(F.col("bookings"), F.col("__all"), 4).alias("share_of_bookings")
     )

@@ -40,4 +40,5 @@ def defect_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def defect_category_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per defect category and channel, largest first."""
     flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
-    return defects.defect_category_by_channel(flat, current.current_bookings(booking_records(spark, data_dir)))
+    channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
+    return defects.defect_category_by_channel(flat, channels)
