@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from freightlens.schema import DEFECT_CATEGORIES
 
 ANSWER_SCHEMA = "category STRING, remediation STRING"
 _ENVELOPE_SCHEMA = "result STRING, category STRING, remediation STRING"
@@ -170,9 +169,3 @@ def defect_category_by_channel(flat: DataFrame, channels: DataFrame) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("defect_category").asc_nulls_first(), F.col("channel").asc_nulls_first())
     )
-
-
-def known_category(c: Column) -> Column:
-    """The category upper-cased when it is one of the agreed ones, else OTHER; NULL stays NULL."""
-    upper = F.upper(F.trim(c))
-    return F.when(c.isNull(), None).when(upper.isin(*DEFECT_CATEGORIES), upper).otherwise("OTHER")

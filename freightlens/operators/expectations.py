@@ -23,16 +23,9 @@ class Expectation:
     action: str
 
 
-def booking_rules(parsed: bool = False) -> list[Expectation]:
-    """The rules on landed bookings.
-
-    By default they read the landed text; with ``parsed`` they read records
-    whose timestamps are already parsed, so the parsing is not repeated.
-    """
-    if parsed:
-        departs_after_booking = F.col("departure_ts") >= F.col("booking_ts")
-    else:
-        departs_after_booking = parse_landing_ts("departure_ts") >= parse_landing_ts("booking_ts")
+def booking_rules() -> list[Expectation]:
+    """The rules on landed bookings, read from the landed text."""
+    departs_after_booking = parse_landing_ts("departure_ts") >= parse_landing_ts("booking_ts")
     return [
         Expectation("valid_booking_id", F.col("booking_id").isNotNull(), "drop"),
         Expectation("valid_timestamps", departs_after_booking, "keep"),

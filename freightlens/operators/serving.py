@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.exact import half_up_round
 from freightlens.functions.measures import aggregate, count_rows, rate
 from freightlens.operators.common import null_safe_differs
 from freightlens.schema import SERVING_COLUMNS
@@ -64,8 +65,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], now: Colu
 
 def kpi_board_readback(board: DataFrame) -> DataFrame:
     """The KPI table with values rounded half-up @4, in metric order."""
-    rounded = F.round(F.col("value").cast("decimal(38,12)"), 4).cast("double")
-    return board.select("metric", rounded.alias("value"), "updated_at").orderBy("metric")
+    return board.select("metric", half_up_round("value", 4).alias("value"), "updated_at").orderBy("metric")
 
 
 def served_ftr_by_channel(served: DataFrame) -> DataFrame:

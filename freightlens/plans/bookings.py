@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import clean, expectations, marts
@@ -23,21 +23,17 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_bookings(booking_records(spark, data_dir))
 
 
-def write_silver(records: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    """Write silver to ``path`` and count every rule's failures during the same pass.
+def write_silver(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write silver to ``path`` and the rule counts beside it (``path + '_expectations'``).
 
-    The counts come from an :class:`Observation` on the landed rows, so no
-    second scan is needed; the dropped rows are those failing ``valid_booking_id``.
+    The counts read only the columns the rules need, in one aggregation over
+    the landed rows; the dropped rows are those failing ``valid_booking_id``.
+    Returns the stored silver and the stored counts.
     """
-    rules = expectations.booking_rules(parsed=True)
-    observation = Observation("booking_expectations")
-    observed = clean.cast_bookings(records).observe(
-        observation,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(~F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules],
-    )
-    stored = write_table(clean.clean_typed(observed), path)
-    return stored, observation.get
+    report = expectations.expectation_report(records, expectations.booking_rules())
+    stored_report = write_table(report, f"{path}_expectations")
+    stored = write_table(clean.clean_bookings(records), path)
+    return stored, stored_report
 
 
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

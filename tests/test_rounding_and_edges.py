@@ -84,3 +84,35 @@ def test_lead_buckets(spark):
     df = spark.createDataFrame([(v,) for v in (-1.0, 0.99, 1.0, 3.0, 7.0, 14.0, None)], "lead_time_days double")
     got = [r[0] for r in df.select(marts.lead_bucket(F.col("lead_time_days"))).collect()]
     assert got == ["0_same_day", "0_same_day", "1_1-3_days", "2_3-7_days", "3_1-2_weeks", "4_2wk_plus", "4_2wk_plus"]
+
+
+def test_partials_roll_up_like_direct_aggregation(spark, odd):
+    from freightlens.functions.measures import finalize, merge_partials, partial_aggregate
+    from freightlens.plans import bookings
+
+    silver = bookings.silver(spark, odd)
+    measures = marts.volume_daily_measures()
+    daily = partial_aggregate(silver.withColumn("m", F.date_trunc("month", "booking_ts")), ["m", "booking_date", "mode"], measures)
+    monthly = finalize(merge_partials(daily, ["m", "mode"], measures), ["m", "mode"], measures)
+    direct = finalize(
+        partial_aggregate(silver.withColumn("m", F.date_trunc("month", "booking_ts")), ["m", "mode"], measures),
+        ["m", "mode"],
+        measures,
+    )
+    assert monthly.exceptAll(direct).count() == 0 and direct.exceptAll(monthly).count() == 0
+
+
+def test_landing_json_scan_round_trip(spark, odd, tmp_path):
+    from freightlens.plans import bookings
+    from freightlens.sources import export, landing
+
+    silver = bookings.silver(spark, odd)
+    path = str(tmp_path / "landing")
+    export.export_shards(silver, path, 4)
+    scanned = landing.read_bookings(spark, path)
+    assert scanned.count() == silver.count()
+    assert {r[0] for r in scanned.select("_source_file").distinct().collect()} == {
+        r[0] for r in spark.read.text(path).select(F.col("_metadata.file_name")).distinct().collect()
+    }
+    again = clean.clean_bookings(scanned)
+    assert again.exceptAll(silver).count() == 0 and silver.exceptAll(again).count() == 0
