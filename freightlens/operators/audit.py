@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.exact import EXACT_SCALE, half_up_quotient
 from freightlens.functions.timestamps import parse_landing_ts
+from freightlens.operators.common import broadcast_if_small
 from freightlens.schema import LANDING_COLUMNS
 
 # Capacity-unit rules: cubic metres per TEU, cubic metres per loading metre, and kg per cubic metre for air.
@@ -143,12 +144,14 @@ def freight_unit_audit(silver: DataFrame) -> DataFrame:
 def enrich_hubs(silver: DataFrame, hubs: DataFrame) -> DataFrame:
     """Both hubs' countries from the hub table, and a check of the landed international flag.
 
-    The hub table is a small dimension: it is broadcast, so even a hub that
-    carries a third of all bookings costs no shuffle.
+    The hub table is a small dimension: once its size is checked it is
+    broadcast, so even a hub that carries a third of all bookings costs no
+    shuffle. (Above the check Spark plans an ordinary join, with adaptive
+    skew handling.)
     """
-    countries = hubs.select("hub", "country")
-    origin = F.broadcast(countries.withColumnsRenamed({"hub": "__o_hub", "country": "hub_origin_country"}))
-    destination = F.broadcast(countries.withColumnsRenamed({"hub": "__d_hub", "country": "hub_destination_country"}))
+    countries = broadcast_if_small(hubs.select("hub", "country"))
+    origin = countries.withColumnsRenamed({"hub": "__o_hub", "country": "hub_origin_country"})
+    destination = countries.withColumnsRenamed({"hub": "__d_hub", "country": "hub_destination_country"})
     joined = (
         silver.select("booking_id", "origin_hub", "destination_hub", "is_international")
         .join(origin, F.col("origin_hub") == F.col("__o_hub"), "left")

@@ -43,11 +43,16 @@ def has_text(c: Column) -> Column:
     return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
-def defect_candidates(silver: DataFrame) -> DataFrame:
-    """Bookings whose defect text should be classified: every row with a non-empty reason."""
-    return silver.filter(has_text(F.col("defect_reason"))).select(
+def defect_candidates(silver: DataFrame, limit: int | None = None) -> DataFrame:
+    """Bookings whose defect text should be classified: every row with a non-empty reason.
+
+    ``limit`` keeps only the first ``limit`` candidates by booking id, for a
+    bounded trial run of a costly classifier; by default every row counts.
+    """
+    candidates = silver.filter(has_text(F.col("defect_reason"))).select(
         "booking_id", "channel", "mode", "lane", "defect_reason"
     )
+    return candidates.orderBy("booking_id").limit(limit) if limit is not None else candidates
 
 
 def rule_category(text: Column) -> Column:
@@ -145,10 +150,17 @@ def latest_answer_per_booking(flat: DataFrame) -> DataFrame:
     return newest.select("booking_id", F.col("__a.defect_category").alias("defect_category"))
 
 
-def defect_category_counts(flat: DataFrame) -> DataFrame:
-    """Bookings per defect category (latest answer each), largest first; NULL is a category of its own."""
+def defect_category_counts(flat: DataFrame, skip_null: bool = False) -> DataFrame:
+    """Bookings per defect category (latest answer each), largest first.
+
+    NULL (a failed or unreadable answer) is a category of its own unless
+    ``skip_null`` leaves it out.
+    """
+    latest = latest_answer_per_booking(flat)
+    if skip_null:
+        latest = latest.filter(F.col("defect_category").isNotNull())
     return (
-        latest_answer_per_booking(flat)
+        latest
         .groupBy("defect_category")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("defect_category").asc_nulls_first())

@@ -97,3 +97,40 @@ def evaluate(scored: DataFrame) -> DataFrame:
         _or_zero(half_up_quotient(2 * tp, 2 * tp + fp + fn, 3)).alias("f1"),
         _or_zero(half_up_quotient(tp + tn, rows, 3)).alias("accuracy"),
     )
+
+
+def classification_report(scored: DataFrame) -> DataFrame:
+    """Per-class precision, recall, F1 and support, then accuracy and macro and weighted means, @3.
+
+    Rows: ``0``, ``1``, ``accuracy``, ``macro avg``, ``weighted avg``. Built
+    from the four confusion counts; a zero denominator gives 0.
+    """
+    cm = confusion_matrix(scored)
+    tp, fp, fn, tn, rows = (F.col(c) for c in ("tp", "fp", "fn", "tn", "test_rows"))
+
+    def ratio(n, d):
+        return F.when(d > 0, n / d).otherwise(F.lit(0.0))
+
+    p1, r1 = ratio(tp, tp + fp), ratio(tp, tp + fn)
+    p0, r0 = ratio(tn, tn + fn), ratio(tn, tn + fp)
+    f1_1, f1_0 = ratio(2 * tp, 2 * tp + fp + fn), ratio(2 * tn, 2 * tn + fn + fp)
+    s1, s0 = tp + fn, tn + fp
+
+    def line(label, p, r, f, support):
+        return F.struct(
+            F.lit(label).alias("label"),
+            F.round(p, 3).alias("precision"),
+            F.round(r, 3).alias("recall"),
+            F.round(f, 3).alias("f1"),
+            support.cast("bigint").alias("support"),
+        )
+
+    accuracy = ratio(tp + tn, rows)
+    lines = F.array(
+        line("0", p0, r0, f1_0, s0),
+        line("1", p1, r1, f1_1, s1),
+        line("accuracy", F.lit(None).cast("double"), F.lit(None).cast("double"), accuracy, rows),
+        line("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, rows),
+        line("weighted avg", ratio(p0 * s0 + p1 * s1, rows), ratio(r0 * s0 + r1 * s1, rows), ratio(f1_0 * s0 + f1_1 * s1, rows), rows),
+    )
+    return cm.select(F.explode(lines).alias("r")).select("r.*")

@@ -74,14 +74,39 @@ def volume_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def ftr_by_channel(silver: DataFrame, digits: int = 4) -> DataFrame:
-    """First-time-right rate and bookings per channel, best channel first."""
+def ftr_by_channel(silver: DataFrame, digits: int | None = 4, skip_null: bool = False) -> DataFrame:
+    """First-time-right rate and bookings per channel, best channel first.
+
+    ``digits=None`` leaves the rate unrounded; ``skip_null`` leaves out the
+    NULL channel.
+    """
+    rows = silver.filter(F.col("channel").isNotNull()) if skip_null else silver
     return (
-        aggregate(silver, ["channel"], [rate("ftr_rate", "first_time_right", digits), count_rows()])
+        aggregate(rows, ["channel"], [rate("ftr_rate", "first_time_right", digits), count_rows()])
         .orderBy(F.col("ftr_rate").desc_nulls_last(), F.col("channel").asc_nulls_first())
     )
 
 
+# Standard ordered reads of the marts: mart -> sort columns (a leading '-' sorts descending).
+MART_REPORT_ORDER = {
+    "quality_by_channel": ["-ftr_rate", "channel", "is_electronic"],
+    "quality_monthly_trend": ["booking_month"],
+    "completeness_breakdown": ["channel"],
+}
+
+
+def mart_report(mart: DataFrame, columns: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
+    """An ordered read of a mart: chosen columns, sorted by ``order`` (``-name`` for descending).
+
+    Marts are small, so the global sort runs on few rows.
+    """
+    selected = mart.select(*(columns or mart.columns))
+    keys = [
+        F.col(o[1:]).desc_nulls_last() if o.startswith("-") else F.col(o).asc_nulls_first() for o in (order or [])
+    ]
+    return selected.orderBy(*keys) if keys else selected
+
+
 def lead_time_by_mode(silver: DataFrame) -> DataFrame:
     """Exact (unrounded) mean lead time per mode; NULL modes and lead times are left out."""
     known = silver.filter(F.col("mode").isNotNull() & F.col("lead_time_days").isNotNull())

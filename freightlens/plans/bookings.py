@@ -23,16 +23,18 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_bookings(booking_records(spark, data_dir))
 
 
-def write_silver(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def write_silver(records: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Write silver to ``path`` and the rule counts beside it (``path + '_expectations'``).
 
     The counts read only the columns the rules need, in one aggregation over
     the landed rows; the dropped rows are those failing ``valid_booking_id``.
+    ``partition_by`` (for example ``("booking_month",)``) lays silver out in
+    folders, so later filters on those columns skip whole folders.
     Returns the stored silver and the stored counts.
     """
     report = expectations.expectation_report(records, expectations.booking_rules())
     stored_report = write_table(report, f"{path}_expectations")
-    stored = write_table(clean.clean_bookings(records), path)
+    stored = write_table(clean.clean_bookings(records), path, partition_by=partition_by)
     return stored, stored_report
 
 

@@ -21,11 +21,12 @@ def export_shards(silver: DataFrame, path: str, shards: int = 8) -> None:
 
     Rows are range-partitioned on booking time, so every time in shard i is at
     most every time in shard i+1, NULL times last; each shard is sorted
-    inside. Shard sizes follow Spark's sampled range bounds and are only
-    roughly equal.
+    inside. The booking id is a second range key, so many bookings at one
+    time can still be split across shards. Shard sizes follow Spark's
+    sampled range bounds and are only roughly equal.
     """
-    order = F.col("booking_ts").asc_nulls_last()
-    ranged = silver.repartitionByRange(shards, order).sortWithinPartitions(order, F.col("booking_id").asc_nulls_last())
+    order = [F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last()]
+    ranged = silver.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     landing_format(ranged).write.mode("errorifexists").json(path)
 
 

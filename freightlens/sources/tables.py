@@ -29,7 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a result as Parquet and return it read back, which also cuts its lineage."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a result as Parquet and return it read back, which also cuts its lineage.
+
+    Partition folders, when asked for, are read back in the original column order.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -57,3 +57,12 @@ def test_publish_keeps_comment_and_tags(spark, sf0001):
     assert len(tags) == 14 and tags[("defect_reason", "genai_input")] == "true"
     by_path = spark.read.parquet(location)
     assert by_path.schema["channel"].metadata[publish.TAGS_KEY]["topic"] == "automation_share"
+
+
+def test_partitioned_silver_reads_back_whole(spark, odd, tmp_path):
+    records = bookings.booking_records(spark, odd)
+    stored, report = bookings.write_silver(records, str(tmp_path / "silver"), partition_by=("booking_month",))
+    silver = bookings.silver(spark, odd)
+    assert stored.columns == silver.columns
+    assert stored.exceptAll(silver).count() == 0 and silver.exceptAll(stored).count() == 0
+    assert report.filter("rule = 'valid_booking_id'").first()["failed"] == records.filter("booking_id IS NULL").count()

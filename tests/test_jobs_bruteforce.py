@@ -258,3 +258,22 @@ def test_reference_statements_cover_silver(spark, odd):
     assert_same_rows(got, duckdb_result(odd, BOOKINGS_CLEAN_SQL))
     assert "bookings_clean" in _on_silver("SELECT 1")
     assert CORRECTION_FEATURES_SQL
+
+
+def test_report_variants(spark, odd):
+    from freightlens.operators import reports as report_ops
+
+    silver = bookings.silver(spark, odd)
+    assert report_ops.ftr_by_channel(silver, skip_null=True).filter(F.col("channel").isNull()).count() == 0
+    unrounded = {r["channel"]: r["ftr_rate"] for r in report_ops.ftr_by_channel(silver, digits=None).collect()}
+    rounded = {r["channel"]: r["ftr_rate"] for r in report_ops.ftr_by_channel(silver).collect()}
+    assert all(abs(unrounded[k] - rounded[k]) <= 0.00005 + 1e-12 for k in rounded if rounded[k] is not None)
+    mart = marts.quality_by_channel(silver)
+    ordered = report_ops.mart_report(mart, ["channel", "ftr_rate"], report_ops.MART_REPORT_ORDER["quality_by_channel"][:1])
+    rates = [r["ftr_rate"] for r in ordered.collect()]
+    assert rates == sorted(rates, key=lambda v: (v is None, -(v or 0)))
+    flat = defects.flatten_defect_answers(spark.read.parquet(f"{odd}/defect_answers.parquet"))
+    assert defects.defect_category_counts(flat, skip_null=True).filter(F.col("defect_category").isNull()).count() == 0
+    limited = defects.defect_candidates(silver, limit=10).collect()
+    every = sorted(r["booking_id"] for r in defects.defect_candidates(silver).collect())
+    assert [r["booking_id"] for r in limited] == every[:10]

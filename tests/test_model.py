@@ -114,3 +114,13 @@ def test_what_if_defaults(spark):
             request = request.withColumn(c, F.lit(None).cast("double" if c not in features.CATEGORICAL else "string"))
     filled = models.fill_what_if_defaults(request).first()
     assert filled["mode"] == "AIR" and filled["channel"] == "API" and filled["capacity_utilization"] == 0.5
+
+
+def test_classification_report_from_published_counts(spark):
+    cells = [(0, 0, 63279), (1, 0, 19062), (0, 1, 8342), (1, 1, 9317)]
+    cm = spark.createDataFrame([(p, y, n) for p, y, n in cells], "predicted int, needs_correction int, n long")
+    scored = cm.withColumn("r", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).drop("r", "n")
+    report = {r["label"]: r for r in evaluation.classification_report(scored).collect()}
+    assert (report["1"]["precision"], report["1"]["recall"], report["1"]["f1"]) == (0.328, 0.528, 0.405)
+    assert report["accuracy"]["f1"] == 0.726 and report["0"]["support"] == 82341 and report["1"]["support"] == 17659
+    assert report["macro avg"]["support"] == 100000
