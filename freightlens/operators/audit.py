@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import EXACT_SCALE, half_up_quotient
@@ -181,3 +181,19 @@ def primary_defect(silver: DataFrame) -> DataFrame:
         label = F.when(is_set, flag) if label is None else label.when(is_set, flag)
     failed = silver.filter(F.col("first_time_right") == F.lit(False))
     return failed.select("booking_id", "channel", label.otherwise("other").alias("primary_defect"))
+
+
+def primary_defect_by_channel(silver: DataFrame) -> DataFrame:
+    """Failed bookings per channel and primary defect, with the defect's share of the channel's failures @4.
+
+    Counts rows, where the completeness breakdown reports flag rates: each
+    failed booking is counted once, under its dominant defect.
+    """
+    counts = primary_defect(silver).groupBy("channel", "primary_defect").agg(F.count(F.lit(1)).alias("failed_bookings"))
+    per_channel = Window.partitionBy("channel")
+    return counts.select(
+        "channel",
+        "primary_defect",
+        F.col("failed_bookings").cast("bigint"),
+        half_up_quotient(F.col("failed_bookings"), F.sum("failed_bookings").over(per_channel), 4).alias("share_of_failed"),
+    )

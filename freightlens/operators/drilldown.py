@@ -170,3 +170,12 @@ def overbooking_by_mode(silver: DataFrame) -> DataFrame:
         half_up_quotient(F.col("overbooked"), F.col("with_utilization"), 4).alias("overbooked_share"),
         "max_utilization",
     )
+
+
+def lane_weekly_trend(silver: DataFrame) -> DataFrame:
+    """Weekly bookings, weight @1, first-time-right rate @4 and mean lead time @2 per directed lane.
+
+    Shows lanes whose booking quality drops while their volume grows. Rows
+    without a lane (a missing hub) form a NULL lane of their own.
+    """
+    return kpis_by(silver, ["bookings", "total_weight_kg", "ftr_rate", "avg_lead_time_days"], ["lane"], grain="week")

@@ -43,3 +43,8 @@ def enrich_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_defect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant completeness defect of each failed booking."""
     return audit.primary_defect(silver(spark, data_dir))
+
+
+def primary_defect_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed bookings per channel and dominant defect."""
+    return audit.primary_defect_by_channel(silver(spark, data_dir))

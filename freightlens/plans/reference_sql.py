@@ -370,6 +370,23 @@ SELECT booking_id, mode, channel, customer_type, origin_hub, destination_hub, se
 FROM bookings_clean WHERE first_time_right IS NOT NULL
 """)
 
+LANE_WEEKLY_TREND_SQL = _on_silver(f"""
+SELECT booking_week, lane, count(*)::BIGINT AS bookings, {_total('weight_kg', 1)} AS total_weight_kg,
+  {_rate('first_time_right', 4)} AS ftr_rate, {_mean('lead_time_days', 2)} AS avg_lead_time_days
+FROM bookings_clean GROUP BY booking_week, lane
+""")
+
+PRIMARY_DEFECT_BY_CHANNEL_SQL = _on_silver(f"""
+WITH p AS (
+  SELECT channel, CASE WHEN missing_customs_doc THEN 'missing_customs_doc'
+    WHEN missing_address THEN 'missing_address' WHEN wrong_weight THEN 'wrong_weight'
+    WHEN missing_service_code THEN 'missing_service_code' ELSE 'other' END AS primary_defect
+  FROM bookings_clean WHERE first_time_right = false
+), c AS (SELECT channel, primary_defect, count(*) AS failed_bookings FROM p GROUP BY channel, primary_defect)
+SELECT channel, primary_defect, failed_bookings::BIGINT AS failed_bookings,
+  {_ratio('failed_bookings', 'sum(failed_bookings) OVER (PARTITION BY channel)', 4)} AS share_of_failed FROM c
+""")
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_bookings": BOOKINGS_CLEAN_SQL,
@@ -410,4 +427,6 @@ REFERENCE_SQL: dict[str, str] = {
     "kpi_board_readback": KPI_BOARD_READBACK_SQL,
     "defect_candidates": DEFECT_CANDIDATES_SQL,
     "correction_features": CORRECTION_FEATURES_SQL,
+    "lane_weekly_trend": LANE_WEEKLY_TREND_SQL,
+    "primary_defect_by_channel": PRIMARY_DEFECT_BY_CHANNEL_SQL,
 }

@@ -111,3 +111,8 @@ def lead_time_quantiles_by_mode(spark: SparkSession, data_dir: str) -> DataFrame
 def overbooking_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings above available capacity, per mode."""
     return drilldown.overbooking_by_mode(silver(spark, data_dir))
+
+
+def lane_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume and quality per directed lane."""
+    return drilldown.lane_weekly_trend(silver(spark, data_dir))
