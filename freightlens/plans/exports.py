@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans.bookings import silver
-from freightlens.session import work_dir
+from freightlens.session import shared_dir, work_dir
 from freightlens.sources import export, publish
 
 
@@ -23,6 +23,6 @@ def export_preview_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_silver_with_tags(spark: SparkSession, data_dir: str, name: str = "silver.bookings_clean") -> DataFrame:
     """Publish silver as a named table with its comment and column tags; return the stored tags."""
-    location = f"{work_dir(spark, 'published')}/bookings_clean"
-    publish.publish_table(silver(spark, data_dir), name, location, publish.SILVER_COMMENT, publish.SILVER_TAGS)
+    root = f"{shared_dir(spark)}/freightlens/published/bookings_clean"
+    publish.publish_table(silver(spark, data_dir), name, root, publish.SILVER_COMMENT, publish.SILVER_TAGS)
     return publish.table_tags(spark, name)

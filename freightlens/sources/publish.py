@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -35,24 +37,32 @@ def tagged_schema(schema: StructType, tags: dict[str, dict[str, str]]) -> Struct
 
 
 def publish_table(
-    df: DataFrame, name: str, location: str, comment: str, tags: dict[str, dict[str, str]] | None = None
-) -> None:
-    """Replace the contents of table ``name`` with ``df`` in one overwrite, keeping comment and tags.
+    df: DataFrame, name: str, root: str, comment: str, tags: dict[str, dict[str, str]] | None = None
+) -> str:
+    """Publish ``df`` as table ``name``, keeping the table's comment and column tags.
 
-    The first publish creates the table at ``location`` with the comment and
-    the tagged schema; later publishes overwrite its data only, so the
-    comment and tags stay with the table. The tags are also written into
-    the data files' schema, so a read by path keeps them.
+    Each publish writes a complete new version under ``root`` (the tags go
+    into the files' schema too, so a read by path keeps them). The first
+    publish creates the table there, with the comment and the tagged schema;
+    later ones repoint the existing table at the new version in one catalog
+    step, so readers see either the old or the new rows, never a mix, and the
+    comment and tags stay with the table. Earlier versions are left in place.
+    Returns the new version's folder.
     """
     spark = df.sparkSession
     schema = tagged_schema(df.schema, tags or {})
     tagged = df.select(*[df[f.name].alias(f.name, metadata=f.metadata) for f in schema.fields])
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    tagged.write.mode("errorifexists").parquet(version)
     if not spark.catalog.tableExists(name):
         database = name.split(".")[0] if "." in name else None
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema, description=comment)
-    tagged.write.insertInto(name, overwrite=True)
+        spark.catalog.createTable(name, path=version, source="parquet", schema=schema, description=comment)
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    return version
 
 
 def table_tags(spark: SparkSession, name: str) -> DataFrame:

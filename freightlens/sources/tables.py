@@ -29,10 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a result as Parquet and return it read back, which also cuts its lineage.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a result as Parquet to a new folder and return it read back, which also cuts its lineage.
 
-    Partition folders, when asked for, are read back in the original column order.
+    The folder must not exist yet: a job writes each result to a folder of
+    its own and never over an existing table. Partition folders, when asked
+    for, are read back in the original column order.
     """
     writer = df.write.mode(mode)
     if partition_by:

@@ -1,8 +1,9 @@
 """Versioned tables written by streaming micro-batches.
 
 A micro-batch writes version ``v=<batch id>`` in full and then marks it
-committed. A batch replayed after a restart rewrites the same version from
-the same inputs, so readers always see one consistent, committed version.
+committed (Spark's ``_SUCCESS`` file). A batch replayed after a restart
+rewrites only its own version folder, from the same inputs, so readers
+always see one consistent, committed version; older versions are kept.
 """
 
 from __future__ import annotations

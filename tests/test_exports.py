@@ -45,12 +45,12 @@ def test_preview_csv_round_trip(spark, odd):
 
 def test_publish_keeps_comment_and_tags(spark, sf0001):
     silver = bookings.silver(spark, sf0001)
-    location = f"{tempfile.mkdtemp(prefix='published-')}/bookings_clean"
+    root = f"{tempfile.mkdtemp(prefix='published-')}/bookings_clean"
     name = "silver_test.bookings_clean"
-    publish.publish_table(silver, name, location, publish.SILVER_COMMENT, publish.SILVER_TAGS)
-    publish.publish_table(silver.limit(10), name, location, publish.SILVER_COMMENT, publish.SILVER_TAGS)
+    publish.publish_table(silver, name, root, publish.SILVER_COMMENT, publish.SILVER_TAGS)
+    publish.publish_table(silver.limit(10), name, root, publish.SILVER_COMMENT, publish.SILVER_TAGS)
     assert spark.table(name).count() == 10
-    publish.publish_table(silver, name, location, publish.SILVER_COMMENT, publish.SILVER_TAGS)
+    location = publish.publish_table(silver, name, root, publish.SILVER_COMMENT, publish.SILVER_TAGS)
     assert spark.table(name).count() == silver.count()
     assert publish.table_comment(spark, name) == publish.SILVER_COMMENT
     tags = {(r[0], r[1]): r[2] for r in publish.table_tags(spark, name).collect()}
