@@ -2,9 +2,9 @@
 
 Ranking metrics need running sums over the scores in order. A window over
 all scores would run in one task, so scores are first folded to one row per
-distinct score (with positive and negative counts), grouped into score-range
-buckets whose totals give each bucket's starting offsets, and the running
-sums run inside each bucket.
+distinct score (with positive and negative counts), grouped into narrow
+score-range buckets whose totals (one row per non-empty bucket) give each
+bucket's starting offsets, and the running sums run inside each bucket.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import half_up_quotient
+from freightlens.operators.common import broadcast_if_small
 
-# Score-range buckets used to split the running sums across tasks.
-SCORE_BUCKETS = 1024
+# Score-range buckets used to split the running sums across tasks: fine enough that a
+# bucket holds few distinct scores even when scores crowd into a narrow range.
+SCORE_BUCKETS = 2**20
 
 
 def score_counts(scored: DataFrame, score: str = "probability", label: str = "needs_correction") -> DataFrame:
@@ -33,7 +35,7 @@ def score_counts(scored: DataFrame, score: str = "probability", label: str = "ne
         F.coalesce(F.sum("b_neg").over(earlier), F.lit(0)).alias("neg_before_bucket"),
     )
     inside = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return with_bucket.join(F.broadcast(offsets), "bucket").select(
+    return with_bucket.join(broadcast_if_small(offsets), "bucket").select(
         "score",
         "pos",
         "neg",

@@ -124,3 +124,14 @@ def test_classification_report_from_published_counts(spark):
     assert (report["1"]["precision"], report["1"]["recall"], report["1"]["f1"]) == (0.328, 0.528, 0.405)
     assert report["accuracy"]["f1"] == 0.726 and report["0"]["support"] == 82341 and report["1"]["support"] == 17659
     assert report["macro avg"]["support"] == 100000
+
+
+def test_split_does_not_depend_on_how_far_it_narrows(spark, sf0001):
+    feats = features.correction_features(bookings.silver(spark, sf0001))
+    coarse = features.stratified_split(feats)
+    fine = features.stratified_split(feats, max_ranked=5)
+    assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
+    everything = features.stratified_split(feats, test_share=1.0)
+    assert everything.filter("split = 'test'").count() == feats.count()
+    nothing = features.stratified_split(feats, test_share=0.0)
+    assert nothing.filter("split = 'test'").count() == 0
