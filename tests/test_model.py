@@ -135,3 +135,24 @@ def test_split_does_not_depend_on_how_far_it_narrows(spark, sf0001):
     assert everything.filter("split = 'test'").count() == feats.count()
     nothing = features.stratified_split(feats, test_share=0.0)
     assert nothing.filter("split = 'test'").count() == 0
+
+
+def test_ranking_metrics_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up scores with many ties, for the test.
+    rows = [(round(rng.random(), 2), int(rng.random() < 0.3)) for _ in range(3000)]
+    scored = spark.createDataFrame(rows, "probability double, needs_correction int")
+    got = evaluation.ranking_metrics(scored).first()
+    pdf = pd.DataFrame(rows, columns=["p", "y"])
+    pdf["rank"] = pdf["p"].rank(method="average")
+    pos, neg = pdf["y"].sum(), (1 - pdf["y"]).sum()
+    auc = (pdf.loc[pdf["y"] == 1, "rank"].sum() - pos * (pos + 1) / 2) / (pos * neg)
+    ap, tp_seen = 0.0, 0
+    for threshold, group in sorted(pdf.groupby("p"), key=lambda kv: -kv[0]):
+        tp_here = group["y"].sum()
+        tp_seen += tp_here
+        at_or_above = (pdf["p"] >= threshold).sum()
+        ap += tp_here / pos * tp_seen / at_or_above
+    assert math.isclose(got["auc"], auc, rel_tol=1e-12) and math.isclose(got["average_precision"], ap, rel_tol=1e-12)
