@@ -49,22 +49,40 @@ def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.expectation_report(booking_records(spark, data_dir), expectations.booking_rules())
 
 
-def _mart_job(name: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        mart = marts.MART_BUILDERS[name](silver(spark, data_dir))
-        return write_table(mart, f"{work_dir(spark, 'gold')}/{name}")
-
-    job.__name__ = name
-    job.__doc__ = f"Build and store the {name.replace('_', ' ')} mart from silver bookings."
-    return job
-
-
-volume_daily_by_mode = _mart_job("volume_daily_by_mode")
-lane_concentration = _mart_job("lane_concentration")
-booking_velocity = _mart_job("booking_velocity")
-quality_by_channel = _mart_job("quality_by_channel")
-completeness_breakdown = _mart_job("completeness_breakdown")
-quality_monthly_trend = _mart_job("quality_monthly_trend")
+def _store_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one mart from silver and write it as a table; returns the stored mart."""
+    mart = marts.MART_BUILDERS[name](silver(spark, data_dir))
+    return write_table(mart, f"{work_dir(spark, 'gold')}/{name}")
+
+
+def volume_daily_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the daily volume mart per transport mode."""
+    return _store_mart(spark, data_dir, "volume_daily_by_mode")
+
+
+def lane_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the lane and mode concentration mart."""
+    return _store_mart(spark, data_dir, "lane_concentration")
+
+
+def booking_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the weekly lead-time bucket mart."""
+    return _store_mart(spark, data_dir, "booking_velocity")
+
+
+def quality_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the channel quality mart."""
+    return _store_mart(spark, data_dir, "quality_by_channel")
+
+
+def completeness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the per-channel completeness mart."""
+    return _store_mart(spark, data_dir, "completeness_breakdown")
+
+
+def quality_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the monthly quality trend mart."""
+    return _store_mart(spark, data_dir, "quality_monthly_trend")
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
