@@ -66,3 +66,14 @@ def test_partitioned_silver_reads_back_whole(spark, odd, tmp_path):
     assert stored.columns == silver.columns
     assert stored.exceptAll(silver).count() == 0 and silver.exceptAll(stored).count() == 0
     assert report.filter("rule = 'valid_booking_id'").first()["failed"] == records.filter("booking_id IS NULL").count()
+
+
+def test_relative_landing_paths(spark, tmp_path, monkeypatch):
+    from freightlens.streaming.landing import relative_path
+
+    monkeypatch.chdir(tmp_path)
+    df = spark.createDataFrame([(f"file:{tmp_path}/landing/p000/a.json",), ("s3a://bucket/in/landing/p001/b.json",)], "p string")
+    local = [r[0] for r in df.select(relative_path(F.col("p"), "landing")).collect()]
+    assert local[0] == "p000/a.json"
+    remote = [r[0] for r in df.select(relative_path(F.col("p"), "s3a://bucket/in/landing")).collect()]
+    assert remote[1] == "p001/b.json"
