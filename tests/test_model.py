@@ -97,6 +97,7 @@ def test_logistic_model_scores_and_reloads(spark, split):
     a = {r["booking_id"]: r["probability"] for r in scored.collect()}
     b = {r["booking_id"]: r["probability"] for r in again.collect()}
     assert a.keys() == b.keys() and all(math.isclose(a[k], b[k]) for k in a)
+    # A made-up request with an unseen channel and hub and missing values, for the test.
     odd_rows = spark.createDataFrame(
         [("R1", None, "carrier-pigeon", None, "ZZZ", None, None, None, None, None, None, None)],
         "booking_id string, mode string, channel string, customer_type string, origin_hub string, destination_hub string,"
