@@ -206,7 +206,7 @@ CLASSIFIER_TEXTS = {
     "Possible duplicate of an earlier order": "DUPLICATE",
     "Pickup falls after the cut-off": "SCHEDULING",
     "Hazmat declaration is absent": "HAZMAT",
-    "The driver was friendly": "OTHER",
+    "The courier was friendly": "OTHER",
 }
 
 
