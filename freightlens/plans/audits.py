@@ -1,4 +1,4 @@
-"""Jobs that audit landed records and check them against reference tables."""
+"""Jobs that audit landed records and check them against the hub table."""
 
 from __future__ import annotations
 
