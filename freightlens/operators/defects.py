@@ -101,15 +101,23 @@ def classify_texts(texts: DataFrame, classifier: Classifier | None = None) -> Da
     return texts.select("defect_reason").mapInPandas(_model_answers(classifier), schema)
 
 
+def distinct_texts(candidates: DataFrame) -> DataFrame:
+    """The distinct defect texts of the candidates (a hot text folds per task before the shuffle)."""
+    return candidates.select("defect_reason").distinct()
+
+
+def attach_answers(candidates: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each candidate with the answer for its text (NULL when there is none)."""
+    return candidates.join(answers, "defect_reason", "left").select(*candidates.columns, "classification")
+
+
 def classify_defect_reasons(candidates: DataFrame, classifier: Classifier | None = None) -> DataFrame:
     """Classify each candidate booking, calling the classifier once per distinct text.
 
     Texts are deduplicated with a shuffle, answered, then joined back on the
     text, so a text repeated across many bookings costs one call.
     """
-    texts = candidates.select("defect_reason").distinct()
-    answers = classify_texts(texts, classifier)
-    return candidates.join(answers, "defect_reason", "left").select(*candidates.columns, "classification")
+    return attach_answers(candidates, classify_texts(distinct_texts(candidates), classifier))
 
 
 def parse_answer(response: Column) -> Column:

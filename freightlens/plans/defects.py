@@ -21,9 +21,16 @@ def classify_defect_reasons(spark: SparkSession, data_dir: str, classifier=None)
 
 
 def build_defect_classification(spark: SparkSession, data_dir: str, classifier=None) -> DataFrame:
-    """Whole job: select candidates, classify, store the answers, and return them flattened."""
-    answers = defects.classify_defect_reasons(defects.defect_candidates(silver(spark, data_dir)), classifier)
-    stored = write_table(answers, f"{work_dir(spark, 'defects')}/defect_classification")
+    """Whole job: select candidates, classify, store the answers, and return them flattened.
+
+    The answer for each distinct text is stored before it is joined back, so
+    a recomputed task never asks the (possibly non-deterministic) classifier
+    again and every booking with the same text gets the same answer.
+    """
+    base = work_dir(spark, "defects")
+    candidates = defects.defect_candidates(silver(spark, data_dir))
+    answers = write_table(defects.classify_texts(defects.distinct_texts(candidates), classifier), f"{base}/text_answers")
+    stored = write_table(defects.attach_answers(candidates, answers), f"{base}/defect_classification")
     return defects.flatten_classification(stored)
 
 
