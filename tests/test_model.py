@@ -157,3 +157,19 @@ def test_ranking_metrics_brute_force(spark):
         at_or_above = (pdf["p"] >= threshold).sum()
         ap += tp_here / pos * tp_seen / at_or_above
     assert math.isclose(got["auc"], auc, rel_tol=1e-12) and math.isclose(got["average_precision"], ap, rel_tol=1e-12)
+
+
+def test_split_by_record_key_spreads_copies(spark):
+    # Made-up feature rows: 4,000 identical copies plus 1,000 distinct rows, for the test.
+    copies = spark.range(4000).select(
+        F.lit("BK-1").alias("booking_id"), F.lit(0).alias("needs_correction"), F.col("id").cast("string").alias("k")
+    )
+    distinct = spark.range(1000).select(
+        F.col("id").cast("string").alias("booking_id"), F.lit(0).alias("needs_correction"), F.concat(F.lit("d"), F.col("id").cast("string")).alias("k")
+    )
+    rows = copies.unionByName(distinct)
+    split = features.stratified_split(rows, key="k", max_ranked=50)
+    assert split.columns == ["booking_id", "needs_correction", "split"]
+    assert split.filter("split = 'test'").count() == 1250
+    again = features.stratified_split(rows.repartition(7), key="k", max_ranked=50)
+    assert split.exceptAll(again).count() == 0 and again.exceptAll(split).count() == 0
