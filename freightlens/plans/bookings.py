@@ -23,6 +23,23 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_bookings(booking_records(spark, data_dir))
 
 
+# Identifies a landed record by its file name and row position in that file.
+RECORD_KEY = "__record_key"
+
+
+def keyed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver bookings plus :data:`RECORD_KEY`, unique per landed record even among identical copies.
+
+    Jobs that must order or spread rows evenly (the stratified split, the
+    time-ordered export) break ties on it, so a group of identical copies
+    never lands in a single task.
+    """
+    records = read_table(spark, data_dir, "booking_records").withColumn(
+        RECORD_KEY, F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+    )
+    return clean.clean_bookings(spread(records), keep=[RECORD_KEY])
+
+
 def write_silver(records: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Write silver to ``path`` and the rule counts beside it (``path + '_expectations'``).
 

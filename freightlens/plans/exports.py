@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.plans.bookings import silver
+from freightlens.plans.bookings import RECORD_KEY, keyed_silver, silver
 from freightlens.session import shared_dir, work_dir
 from freightlens.sources import export, publish
 
@@ -12,7 +12,7 @@ from freightlens.sources import export, publish
 def export_landing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver bookings as eight time-ordered JSON shards; report each shard's rows and time range."""
     path = f"{work_dir(spark, 'export')}/landing_shards"
-    export.export_shards(silver(spark, data_dir), path, 8)
+    export.export_shards(keyed_silver(spark, data_dir), path, 8, tiebreak=RECORD_KEY)
     return export.shard_summary(spark, path)
 
 

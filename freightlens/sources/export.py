@@ -16,16 +16,20 @@ def landing_format(silver: DataFrame) -> DataFrame:
     return silver.select(*LANDING_COLUMNS).withColumns(formatted)
 
 
-def export_shards(silver: DataFrame, path: str, shards: int = 8) -> None:
+def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str | None = None) -> None:
     """Write time-ordered newline-delimited JSON shards (``part-0000i``) in the landing format.
 
     Rows are range-partitioned on booking time, so every time in shard i is at
     most every time in shard i+1, NULL times last; each shard is sorted
     inside. The booking id is a second range key, so many bookings at one
-    time can still be split across shards. Shard sizes follow Spark's
-    sampled range bounds and are only roughly equal.
+    time can still be split across shards, and ``tiebreak`` (a column unique
+    per record, not written) a third, so even identical copies can be.
+    Shard sizes follow Spark's sampled range bounds and are only roughly
+    equal.
     """
     order = [F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last()]
+    if tiebreak is not None:
+        order.append(F.col(tiebreak).asc_nulls_last())
     ranged = silver.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     landing_format(ranged).write.mode("errorifexists").json(path)
 
