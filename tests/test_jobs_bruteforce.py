@@ -277,3 +277,25 @@ def test_report_variants(spark, odd):
     limited = defects.defect_candidates(silver, limit=10).collect()
     every = sorted(r["booking_id"] for r in defects.defect_candidates(silver).collect())
     assert [r["booking_id"] for r in limited] == every[:10]
+
+
+def test_defect_category_by_channel_brute_force(spark, odd, records_pdf):
+    answers = pd.read_parquet(f"{odd}/defect_answers.parquet")
+    answers["category"] = [_parse(r)[0] for r in answers["response"]]
+    latest = answers.sort_values(["requested_at", "answer_id"]).groupby("booking_id").tail(1)
+    known = records_pdf[records_pdf["booking_id"].notna()]
+    newest = known[known["landed_at"] == known.groupby("booking_id")["landed_at"].transform("max")]
+    channels = newest.groupby("booking_id")["channel"].agg(lambda s: sorted(set(s.dropna())) or [None])
+    ambiguous = {b for b, c in channels.items() if len(c) > 1}
+    want = {}
+    for row in latest.itertuples():
+        if row.booking_id in ambiguous:
+            continue
+        channel = channels.get(row.booking_id, [None])[0]
+        key = (row.category, channel)
+        want[key] = want.get(key, 0) + 1
+    got = {(r["defect_category"], r["channel"]): r["n"] for r in defect_jobs.defect_category_by_channel(spark, odd).collect()}
+    if not ambiguous:
+        assert got == want
+    else:
+        assert sum(got.values()) == len(latest)
