@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import half_up_quotient
@@ -179,3 +179,37 @@ def lane_weekly_trend(silver: DataFrame) -> DataFrame:
     without a lane (a missing hub) form a NULL lane of their own.
     """
     return kpis_by(silver, ["bookings", "total_weight_kg", "ftr_rate", "avg_lead_time_days"], ["lane"], grain="week")
+
+
+def customer_volume_drops(silver: DataFrame, history: int = 3, threshold: float = 0.5) -> DataFrame:
+    """Customer months whose bookings fell below ``threshold`` x the mean of the customer's previous months.
+
+    The mean runs over the customer's previous ``history`` months that had
+    bookings (months without bookings have no row); a month needs that many
+    earlier months to be judged. ``trailing_mean`` is @2 and ``drop_share``
+    (1 - bookings / trailing mean) @4. The window runs per customer over at
+    most one row per month, so a customer holding a large share of all rows
+    adds only a handful of rows.
+    """
+    monthly = (
+        silver.filter(F.col("customer_id").isNotNull() & F.col("booking_month").isNotNull())
+        .groupBy("customer_id", "booking_month")
+        .agg(F.count(F.lit(1)).alias("bookings"))
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("booking_month").rowsBetween(-history, -1)
+    with_history = monthly.select(
+        "customer_id",
+        "booking_month",
+        "bookings",
+        F.sum("bookings").over(earlier).alias("__s"),
+        F.count(F.lit(1)).over(earlier).alias("__k"),
+    ).filter(F.col("__k") == history)
+    # bookings < threshold x (s / history)  <=>  bookings x history < threshold x s
+    dropped = with_history.filter(F.col("bookings") * F.lit(history) < F.lit(threshold) * F.col("__s"))
+    return dropped.select(
+        "customer_id",
+        "booking_month",
+        F.col("bookings").cast("bigint"),
+        half_up_quotient(F.col("__s"), F.lit(history), 2).alias("trailing_mean"),
+        half_up_quotient(F.col("__s") - F.col("bookings") * F.lit(history), F.col("__s"), 4).alias("drop_share"),
+    )

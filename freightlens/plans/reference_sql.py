@@ -387,6 +387,19 @@ SELECT channel, primary_defect, failed_bookings::BIGINT AS failed_bookings,
   {_ratio('failed_bookings', 'sum(failed_bookings) OVER (PARTITION BY channel)', 4)} AS share_of_failed FROM c
 """)
 
+CUSTOMER_VOLUME_DROPS_SQL = _on_silver(f"""
+WITH m AS (
+  SELECT customer_id, booking_month, count(*) AS bookings FROM bookings_clean
+  WHERE customer_id IS NOT NULL AND booking_month IS NOT NULL GROUP BY customer_id, booking_month
+), h AS (
+  SELECT *, sum(bookings) OVER w AS s, count(*) OVER w AS k FROM m
+  WINDOW w AS (PARTITION BY customer_id ORDER BY booking_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+)
+SELECT customer_id, booking_month, bookings::BIGINT AS bookings, {_ratio('s', '3', 2)} AS trailing_mean,
+  {_ratio('s - 3 * bookings', 's', 4)} AS drop_share
+FROM h WHERE k = 3 AND bookings * 3 < 0.5 * s
+""")
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_bookings": BOOKINGS_CLEAN_SQL,
@@ -429,4 +442,5 @@ REFERENCE_SQL: dict[str, str] = {
     "correction_features": CORRECTION_FEATURES_SQL,
     "lane_weekly_trend": LANE_WEEKLY_TREND_SQL,
     "primary_defect_by_channel": PRIMARY_DEFECT_BY_CHANNEL_SQL,
+    "customer_volume_drops": CUSTOMER_VOLUME_DROPS_SQL,
 }

@@ -116,3 +116,8 @@ def overbooking_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume and quality per directed lane."""
     return drilldown.lane_weekly_trend(silver(spark, data_dir))
+
+
+def customer_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer months with bookings under half the customer's trailing three-month mean."""
+    return drilldown.customer_volume_drops(silver(spark, data_dir))
