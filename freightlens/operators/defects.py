@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from freightlens.functions.exact import half_up_quotient
+
 
 ANSWER_SCHEMA = "category STRING, remediation STRING"
 _ENVELOPE_SCHEMA = "result STRING, category STRING, remediation STRING"
@@ -151,11 +153,15 @@ def flatten_defect_answers(answers: DataFrame) -> DataFrame:
 
 
 def latest_answer_per_booking(flat: DataFrame) -> DataFrame:
-    """The latest answer per booking id; ties go to the larger answer id."""
+    """The latest answer per booking id (with its ``requested_at``); ties go to the larger answer id."""
     newest = flat.groupBy("booking_id").agg(
         F.max(F.struct("requested_at", "answer_id", "defect_category")).alias("__a")
     )
-    return newest.select("booking_id", F.col("__a.defect_category").alias("defect_category"))
+    return newest.select(
+        "booking_id",
+        F.col("__a.defect_category").alias("defect_category"),
+        F.col("__a.requested_at").alias("requested_at"),
+    )
 
 
 def defect_category_counts(flat: DataFrame, skip_null: bool = False) -> DataFrame:
@@ -181,7 +187,7 @@ def defect_category_by_channel(flat: DataFrame, channels: DataFrame) -> DataFram
     ``channels`` maps booking ids to their current channel; bookings absent
     from it count under a NULL channel.
     """
-    latest = latest_answer_per_booking(flat)
+    latest = latest_answer_per_booking(flat).drop("requested_at")
     channels = channels.select("booking_id", "channel")
     return (
         latest.join(channels, "booking_id", "left")
@@ -189,3 +195,53 @@ def defect_category_by_channel(flat: DataFrame, channels: DataFrame) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("defect_category").asc_nulls_first(), F.col("channel").asc_nulls_first())
     )
+
+
+def defect_category_drift(flat: DataFrame, channels: DataFrame) -> DataFrame:
+    """Monthly share of each defect category within a channel, and its change from the previous month.
+
+    Each booking counts once, under its latest answer and that answer's
+    month. ``share`` is the category's share of the channel's answered
+    bookings that month @4; ``change`` is the share minus the share in the
+    channel's previous month with answers (NULL when the category was absent
+    then, or for the first month) @4. The window runs over one row per
+    month, so it stays small whatever the volume.
+    """
+    latest = latest_answer_per_booking(flat).withColumn("month", F.date_trunc("month", "requested_at"))
+    joined = latest.join(channels.select("booking_id", "channel"), "booking_id", "left")
+    counts = joined.groupBy("month", "channel", "defect_category").agg(F.count(F.lit(1)).alias("n"))
+    per_month = Window.partitionBy("month", "channel")
+    shares = counts.withColumn("total", F.sum("n").over(per_month))
+    months = (
+        shares.select(F.col("channel").alias("__mc"), F.col("month").alias("__mm"))
+        .distinct()
+        .withColumn("previous_month", F.lag("__mm").over(Window.partitionBy("__mc").orderBy("__mm")))
+    )
+    with_prev = shares.join(
+        months, F.col("channel").eqNullSafe(F.col("__mc")) & (F.col("month") == F.col("__mm"))
+    ).select("month", "channel", "defect_category", "n", "total", "previous_month")
+    prev = shares.select(
+        F.col("month").alias("previous_month"),
+        F.col("channel").alias("__pc"),
+        F.col("defect_category").alias("__pcat"),
+        F.col("n").alias("__pn"),
+        F.col("total").alias("__pt"),
+    )
+    cond = (
+        (with_prev["previous_month"] == prev["previous_month"])
+        & with_prev["channel"].eqNullSafe(prev["__pc"])
+        & with_prev["defect_category"].eqNullSafe(prev["__pcat"])
+    )
+    both = with_prev.join(prev, cond, "left")
+    # change = n/total - pn/pt, exact as one fraction
+    change = half_up_quotient(
+        F.col("n") * F.col("__pt") - F.col("__pn") * F.col("total"), F.col("total") * F.col("__pt"), 4
+    )
+    return both.select(
+        "month",
+        "channel",
+        "defect_category",
+        F.col("n").cast("bigint").alias("bookings"),
+        half_up_quotient(F.col("n"), F.col("total"), 4).alias("share"),
+        change.alias("change"),
+    )

@@ -49,3 +49,10 @@ def defect_category_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
     channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
     return defects.defect_category_by_channel(flat, channels)
+
+
+def defect_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly defect-category shares per channel and their change from the previous month."""
+    flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
+    channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
+    return defects.defect_category_drift(flat, channels)

@@ -299,3 +299,23 @@ def test_defect_category_by_channel_brute_force(spark, odd, records_pdf):
         assert got == want
     else:
         assert sum(got.values()) == len(latest)
+
+
+def test_defect_category_drift_laws(spark, odd):
+    rows = defect_jobs.defect_category_drift(spark, odd).collect()
+    answers = pd.read_parquet(f"{odd}/defect_answers.parquet")
+    assert sum(r["bookings"] for r in rows) == answers["booking_id"].nunique()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r["month"], r["channel"]), []).append(r)
+    for (month, channel), part in groups.items():
+        assert abs(sum(r["share"] for r in part) - 1) <= 0.0001 * len(part) + 1e-9
+    months = sorted({m for m, _ in groups if m is not None})
+    first = [r for r in rows if r["month"] == months[0]]
+    assert all(r["change"] is None for r in first)
+    by_key = {(r["month"], r["channel"], r["defect_category"]): r for r in rows}
+    for r in rows:
+        if r["change"] is not None:
+            earlier = [k for k in by_key if k[1] == r["channel"] and k[2] == r["defect_category"] and k[0] < r["month"]]
+            prev = by_key[max(earlier)]
+            assert abs(r["change"] - (r["share"] - prev["share"])) <= 0.0002
