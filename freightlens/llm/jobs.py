@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, simhash, simple8b
+from freightlens.llm import bpe, decontaminate, quality_network, quality_rules, simhash, simple8b
 from freightlens.session import work_dir
 from freightlens.sources.tables import read_table
 
@@ -37,3 +37,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")).select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counted quality features, its learned probability and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality_rules.train(documents, read_table(spark, data_dir, "labels"))
+    return quality_rules.apply_rules(documents, model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from the two-layer network."""
+    return quality_network.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark passage, with the passage and its edits."""
+    return decontaminate.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

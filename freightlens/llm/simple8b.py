@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightlens.llm.bpe import WordTable, binary_column
+from freightlens.llm.bpe import binary_column, word_table
 from freightlens.llm.text import text_slices
 
 BLOCK = 256
@@ -35,20 +35,19 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = np.zeros(blocks * BLOCK + COUNTS[0], np.uint64)
     padded[:n] = values
     padded[high] = 0
-    best = np.full(blocks * BLOCK, len(COUNTS) - 1, np.int8)
-    place = np.arange(blocks * BLOCK)
-    left = np.minimum((place // BLOCK + 1) * BLOCK, n) - place
-    widest = int(padded.max()).bit_length() if n else 0
+    # Bits of each value, from the exponent of a float; zeros fill each block's end, so that any selector fits there.
+    bits = np.zeros((blocks, BLOCK + COUNTS[0]), np.uint8)
+    exponent = padded[: blocks * BLOCK].astype(np.float64).view(np.uint64) >> np.uint64(52)
+    bits[:, :BLOCK] = np.where(exponent, exponent - np.uint64(1022), 0).reshape(-1, BLOCK)
+    best = np.full((blocks, BLOCK), len(COUNTS) - 1, np.int8)
+    widest, span = bits, 1
     for selector in range(len(COUNTS) - 2, -1, -1):
-        if WIDTHS[selector] >= widest:
-            fits = np.ones(len(place), bool)
-        else:
-            too_wide = np.where(padded[: len(place)] >> np.uint64(WIDTHS[selector]), place, len(place) + BLOCK)
-            next_wide = np.minimum.accumulate(too_wide[::-1])[::-1]
-            fits = next_wide - place >= np.minimum(COUNTS[selector], left)
-            if not fits.any():
-                break
-        best[fits] = selector
+        # The most bits within the next COUNTS[selector] values, from overlapping shorter runs.
+        while span < COUNTS[selector]:
+            step = min(span, COUNTS[selector] - span)
+            widest, span = np.maximum(widest[:, :-step], widest[:, step:]), span + step
+        best[widest[:, :BLOCK] <= WIDTHS[selector]] = selector
+    best = best.ravel()
     at, end = np.arange(blocks) * BLOCK, np.minimum(np.arange(1, blocks + 1) * BLOCK, n)
     starts, owner = [], np.arange(blocks)
     while len(at):
@@ -103,7 +102,7 @@ def write_tokens(
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, before = WordTable(definition.value), TaskContext.get().partitionId(), 0
+        table, part, before = word_table(definition.value), TaskContext.get().partitionId(), 0
         for rows, data, offsets in text_slices(batches):
             ids, ends = table.encode(data, offsets)
             packed, blocks, escapes = pack(np.insert(ids, ends[1:], end_id))
