@@ -17,44 +17,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.text import joined_words, prefix_hash, span_hash, text_slices
+from freightlens.llm.text import joined_words, text_slices
 
 Q = 9
 # Benchmark text sent to the tasks at a time; a larger benchmark is searched for in several passes.
 BLOCK_BYTES = 8 << 20
 
 
+def lower_accents(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with U+00C0 to U+00DE in lower case; the multiplication sign among them stays."""
+    upper = np.zeros(len(data), np.uint8)
+    upper[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return data + upper * np.uint8(0x20)
+
+
+def grams(text: np.ndarray) -> np.ndarray:
+    """A 64-bit value of each run of :data:`Q` (nine) bytes: eight read as one integer, and the last."""
+    n = max(len(text) - Q + 1, 0)
+    eight = np.ndarray(n, "<u8", text, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
+    return eight + text[Q - 1 :].astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9) if n else eight
+
+
 class Passages:
     """The q-grams of a block of benchmark passages, with the number of edits allowed for each."""
 
     def __init__(self, texts: list[str], edit_share: float):
         raw = [t.encode() for t in texts]
-        data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+        data, offsets = lower_accents(np.frombuffer(b"".join(raw), np.uint8)), np.cumsum([0, *map(len, raw)])
         joined, start, end, row = joined_words(data, offsets)
         bounds = np.searchsorted(row, np.arange(len(raw) + 1))
         self.texts = [joined[start[a] : end[b - 1]] if b > a else joined[:0] for a, b in zip(bounds, bounds[1:])]
         self.size = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.maximum(np.minimum((self.size * edit_share).astype(np.int64), self.size // Q - 1), 0)
         self.bound = self.size + 1 - Q * (self.edits + 1)
-        grams, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for item, text in enumerate(self.texts):
-            place = np.arange(len(text) - Q + 1)
-            grams.append(span_hash(prefix_hash(text), place, place + Q))
-            items.append(np.full(len(place), item))
-            places.append(place)
-        gram = np.concatenate(grams)
+        each = [grams(text) for text in self.texts]
+        n = np.array([len(x) for x in each])
+        gram = np.concatenate(each)
         order = np.argsort(gram, kind="stable")
-        self.items, self.places = np.concatenate(items)[order], np.concatenate(places)[order]
+        self.items = np.repeat(np.arange(len(n)), n)[order]
+        self.places = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))[order]
         self.grams, self.first, self.count = np.unique(gram[order], return_index=True, return_counts=True)
-        # A bit for the low 20 bits of each q-gram's hash turns most of a text away before the search.
+        # A bit for the high 20 bits of each q-gram's hash turns most of a text away before the search.
         self.likely = np.zeros(1 << 20, bool)
-        self.likely[self.grams & np.uint64((1 << 20) - 1)] = True
+        self.likely[self.grams >> np.uint64(44)] = True
 
     def hits(self, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places in the text, passages and places there of all shared q-grams."""
-        place = np.arange(len(joined) - Q + 1)
-        gram = span_hash(prefix_hash(joined), place, place + Q)
-        place = place[self.likely[gram & np.uint64((1 << 20) - 1)]]
+        gram = grams(joined)
+        place = np.flatnonzero(self.likely[gram >> np.uint64(44)])
         slot = np.minimum(np.searchsorted(self.grams, gram[place]), len(self.grams) - 1)
         known = self.grams[slot] == gram[place]
         place, slot = place[known], slot[known]
@@ -93,7 +103,9 @@ def search(passages: Passages, joined: np.ndarray, ends: np.ndarray) -> list[tup
     bands = int(band.max()) + 1
     key = (row * len(passages.size) + item) * bands + band
     # A band is two steps wide, so each hit lies in the band that starts at its step and in the one before.
-    keys, count = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+    # A q-gram of the passage counts once in a band, however often the text repeats it.
+    grams = np.unique(np.concatenate([key, key - 1]) * (int(passages.size.max()) + 1) + np.tile(at, 2))
+    keys, count = np.unique(grams // (int(passages.size.max()) + 1), return_counts=True)
     keys = keys[count >= passages.bound[keys // bands % len(passages.size)]]
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for key in keys.tolist():
@@ -108,12 +120,12 @@ def search(passages: Passages, joined: np.ndarray, ends: np.ndarray) -> list[tup
 
 
 def find_passages(
-    documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, min_chars: int = 40,
+    documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.07, min_chars: int = 40,
     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Each document and benchmark passage found in it: ``doc_id``, ``item_id``, ``end_word``, ``edits``.
 
-    Texts are compared in lower case (A-Z) with one space between words, over
+    Texts are compared in lower case (A-Z and À-Þ) with one space between words, over
     their whole length; ``edit_share`` of a passage's characters may be added,
     lost or changed. The best occurrence of each passage is returned:
     ``end_word`` is the word of the document (from 0) in which it ends. Clean
@@ -139,7 +151,7 @@ def find_passages(
             passages = Passages(texts, edit_share)
             id_column = pa.array(ids)
             for rows, data, offsets in text_slices(batches):
-                joined, start, _, row = joined_words(data, offsets)
+                joined, start, _, row = joined_words(lower_accents(data), offsets)
                 if len(joined) < Q:
                     continue
                 first_word = np.searchsorted(row, np.arange(len(rows) + 1))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.quality_rules import labelled_sample
-from freightlens.llm.text import SPACE, rows_of, runs, span_hash, prefix_hash, text_slices
+from freightlens.llm.text import SPACE, prefix_hash, rows_of, runs, span_hash, text_slices
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
@@ -54,18 +54,19 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
     """Context vectors of unit length, learned from every text of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fixed, total = index_vectors(), np.zeros((ROWS, DIMENSIONS), np.float32)
+        fixed, total = index_vectors(), np.zeros(ROWS * DIMENSIONS)
+        place = np.argsort(fixed == 0, axis=1, kind="stable")[:, :NONZEROS]
+        sign = np.take_along_axis(fixed, place, axis=1)
         for _, data, offsets in text_slices(batches):
             unit, row = units(data, offsets)
             for distance in range(1, WINDOW + 1):
                 near = row[:-distance] == row[distance:]
                 left, right = unit[:-distance][near], unit[distance:][near]
-                pair, n = np.unique(np.concatenate([left * ROWS + right, right * ROWS + left]), return_counts=True)
-                sums = fixed[pair % ROWS] * n[:, None].astype(np.float32)
-                first = np.flatnonzero(np.append(True, np.diff(pair // ROWS) > 0)) if len(pair) else pair
-                if len(pair):
-                    total[pair[first] // ROWS] += np.add.reduceat(sums, first, axis=0)
-        parts = [x.tobytes() for x in np.split(total, PARTS)]
+                for word, neighbour in ((left, right), (right, left)):
+                    for k in range(NONZEROS):
+                        at = word * DIMENSIONS + place[neighbour, k]
+                        total += np.bincount(at, sign[neighbour, k], minlength=len(total))
+        parts = [x.tobytes() for x in np.split(total.astype(np.float32), PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +101,8 @@ def pooled(documents: DataFrame, vectors: np.ndarray, doc_id: str = "doc_id", te
                 filled = np.flatnonzero(n)
                 first, size = (np.cumsum(n) - n)[filled], n[filled, None]
                 value = sent.value[unit]
-                mean = np.add.reduceat(value, first, axis=0) / size
-                square = np.add.reduceat(value * value, first, axis=0) / size
+                both = np.concatenate([value, value * value], axis=1)
+                mean, square = np.split(np.add.reduceat(both, first, axis=0) / size, 2, axis=1)
                 out[filled] = np.concatenate([mean, np.sqrt(np.maximum(square - mean * mean, 0))], axis=1)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in out], pa.binary())], ["doc_id", "pool"])
 

@@ -70,9 +70,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float, steps: int = 300) -> t
     ahead, momentum = w.copy(), 1.0
     rate = 4 / (1 + float(weight @ np.einsum("ij,ij->i", x, x)) + 4 * l2)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1].astype(x.dtype) + ahead[-1], -30, 30)))
         error = weight * (p - y)
-        new = ahead - rate * np.append(error @ x + l2 * ahead[:-1], error.sum())
+        new = ahead - rate * np.append(error.astype(x.dtype) @ x + l2 * ahead[:-1], error.sum())
         next_momentum = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
         ahead = new + (momentum - 1) / next_momentum * (new - w)
         w, momentum = new, next_momentum
