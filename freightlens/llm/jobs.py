@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, decontaminate, quality_network, quality_rules, simhash, simple8b
+from freightlens.llm import bpe, decontaminate, kdtree, quality_network, quality_rules, repeats, simhash, simple8b, warc
 from freightlens.session import work_dir
 from freightlens.sources.tables import read_table
 
@@ -54,3 +54,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark passage, with the passage and its edits."""
     return decontaminate.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, and return what reading them back gives."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the documents into eight shards of nearly equal bytes, by length, language and source."""
+    length = F.log2(F.octet_length("text") + 2) / 32
+    scaled = [length, F.crc32(F.col("lang").cast("binary")) / 2.0**32, F.crc32(F.col("source").cast("binary")) / 2.0**32]
+    placed = kdtree.shard_documents(read_table(spark, data_dir, "documents"), scaled, shards=8)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take passages of 100 bytes or more that occurred before out of every document, and digest what is left."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
