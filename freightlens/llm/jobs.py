@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, decontaminate, kdtree, quality_network, quality_rules, repeats, simhash, simple8b, warc
+from freightlens.llm import bpe, decontaminate, kdtree, language_model, quality_network, quality_rules, repeats, simhash, simple8b, warc
 from freightlens.session import work_dir
 from freightlens.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take passages of 100 bytes or more that occurred before out of every document, and digest what is left."""
     found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the training documents, and under plain word counts."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))

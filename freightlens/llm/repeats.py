@@ -67,7 +67,7 @@ def gather(rows: pa.Table, kinds: list[str]) -> tuple[np.ndarray, np.ndarray, li
     return rows.column("chunk").to_numpy(), size, columns
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ...] = (), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Take out every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one; strings
@@ -75,7 +75,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
     ``documents``: ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs). NULL and empty texts
     keep nothing and lose nothing. ``doc_id`` is an integer; of rows with an equal one, or a
-    NULL, which sorts first, one counts as earlier.
+    NULL, which sorts first, one counts as earlier. Columns named in ``carry`` come along
+    in a struct ``carried``.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "repeats")
@@ -83,9 +84,9 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for seq, (rows, data, offsets) in enumerate(text_slices(batches)):
-            docs = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
-            columns = [pa.array([first + seq]), docs, pa.array([offsets.tobytes()]), pa.array([zstandard.compress(data.tobytes(), 3)])]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "offsets", "body"])
+            docs, carried = (pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(c)) for c in (0, 2))
+            columns = [pa.array([first + seq]), docs, carried, pa.array([offsets.tobytes()]), pa.array([zstandard.compress(data.tobytes(), 3)])]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "carried", "offsets", "body"])
 
     def unpack(row: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         value = lambda name: row.column(name)[0].as_py()
@@ -93,8 +94,10 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
         body = np.frombuffer(zstandard.decompress(value("body")), np.uint8)
         return value("chunk"), docs, np.frombuffer(value("offsets"), np.int64), body
 
-    narrow = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    packed_schema = "chunk long, docs array<long>, offsets binary, body binary"
+    extra = F.struct(*carry) if carry else F.lit(True)
+    narrow = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), extra.alias("carried"))
+    kind = narrow.schema["carried"].dataType.simpleString()
+    packed_schema = f"chunk long, docs array<long>, carried array<{kind}>, offsets binary, body binary"
     packed = write_table(narrow.mapInArrow(pack, packed_schema), f"{folder}/chunks")
     shards = packed.count() // CHUNKS_PER_SHARD + 1
 
@@ -123,7 +126,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
         ends = np.cumsum(size)
         return pa.table({"chunk": chunks, "shard": rows.column("shard"), "states": binary_column(state, np.append(0, ends))})
 
-    sent = packed.mapInArrow(anchors, "shard int, chunk long, c0 binary, c1 binary, c2 binary, c3 binary")
+    sent = packed.drop("carried").mapInArrow(anchors, "shard int, chunk long, c0 binary, c1 binary, c2 binary, c3 binary")
     states = sent.groupBy("shard").applyInArrow(judge, "chunk long, shard int, states binary")
     by_chunk = states.groupBy("chunk").agg(F.collect_list(F.struct("shard", "states")).alias("states"))
 
@@ -158,7 +161,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
         marks = np.stack([place[again], place[again] + np.uint32(length)], axis=1)
         return pa.table({"chunk": chunks, "marks": binary_column(marks, np.append(0, np.cumsum(counts)) * 8)})
 
-    compared = packed.join(by_chunk, "chunk", "left").mapInArrow(compare, "shard int, chunk long, c0 binary, c1 binary, c2 binary")
+    compared = packed.drop("carried").join(by_chunk, "chunk", "left").mapInArrow(compare, "shard int, chunk long, c0 binary, c1 binary, c2 binary")
     compared = write_table(compared, f"{folder}/compared")
     marks = compared.where("shard < 0").select("chunk", F.col("c0").alias("marks"))
     marks = marks.union(compared.where("shard >= 0").groupBy("shard").applyInArrow(later, "chunk long, marks binary"))
@@ -177,7 +180,9 @@ def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_i
                 size, n = np.diff(offsets), len(offsets) - 1
                 columns = [pa.array(x.astype(np.int64)) for x in (size, np.diff(removed), np.bincount(rows_of(start, offsets), minlength=n))]
                 kept = binary_column(data[~gone], offsets - removed)
-                yield pa.RecordBatch.from_arrays([row.column("docs").flatten(), kept, *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                yield pa.RecordBatch.from_arrays([row.column("docs").flatten(), kept, *columns, row.column("carried").flatten()], names)
 
-    schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return packed.join(marks, "chunk", "left").mapInArrow(cut, schema)
+    names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "carried"]
+    schema = f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, carried {kind}"
+    out = packed.join(marks, "chunk", "left").mapInArrow(cut, schema)
+    return out if carry else out.drop("carried")
