@@ -32,7 +32,7 @@ GROWTH = 1.15
 # Bytes of text behind each part of the counts, bytes counted at a time in a task, and bytes sent to the tasks at a time.
 PART_BYTES, BATCH_BYTES, PASS_BYTES = 16 << 20, 16 << 20, 96 << 20
 # Share of the word-pair estimate in a probability; the rest is the word's own.
-PAIR_SHARE = 0.2
+PAIR_SHARE = 0.3
 
 
 def count_levels() -> np.ndarray:
@@ -54,7 +54,9 @@ def part_of(key: np.ndarray, parts: int) -> np.ndarray:
 
 
 def pair_key(history: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
-    return history & HIGH | mix(history * np.uint64(3) + word) >> np.uint64(32)
+    """A key for a word after a history, of which the high half stands for it."""
+    history = history & HIGH
+    return history | mix(history * np.uint64(3) + word) >> np.uint64(32)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
