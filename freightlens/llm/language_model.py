@@ -27,10 +27,10 @@ START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 TOTAL, SUCCESSORS = np.uint64(0xA4093822299F31D0), np.uint64(0x082EFA98EC4E6C89)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
-BITS_PER_ITEM, PROBES = 14, 7
+BITS_PER_ITEM, PROBES = 16, 5
 GROWTH = 1.15
 # Bytes of text behind each part of the counts, bytes counted at a time in a task, and bytes sent to the tasks at a time.
-PART_BYTES, BATCH_BYTES, PASS_BYTES = 16 << 20, 16 << 20, 96 << 20
+PART_BYTES, BATCH_BYTES, PASS_BYTES = 16 << 20, 16 << 20, 40 << 20
 # Share of the word-pair estimate in a probability; the rest is the word's own.
 PAIR_SHARE = 0.3
 
@@ -81,22 +81,26 @@ def summed(key: np.ndarray, count: np.ndarray | None = None) -> tuple[np.ndarray
     return key[first], np.add.reduceat(count.astype(np.int64), first) if len(key) else count.astype(np.int64)
 
 
-def probe(key: np.ndarray, level: int | np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """The places in a filter of an n-gram at a level: a row for each of :data:`PROBES` hashes."""
+def probe(key: np.ndarray, level: int | np.ndarray, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a filter that an n-gram at a level belongs to, and its :data:`PROBES` bits there."""
     with np.errstate(over="ignore"):
-        a = mix(key + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    b = a >> np.uint64(32) | np.uint64(1)
-    return np.stack([(a + np.uint64(i) * b) % bits for i in range(PROBES)])
+        hashed = mix(key + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
+    bits = np.zeros(len(key), np.uint64)
+    for i in range(PROBES):
+        bits |= np.uint64(1) << (hashed >> np.uint64(6 * i) & np.uint64(63))
+    return ((hashed >> np.uint64(32)) * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64), bits
 
 
 def build_filter(key: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """A Bloom filter of every n-gram at each level up to that of its count."""
+    """A Bloom filter of 64-bit words with every n-gram at each level up to that of its count."""
     level = np.searchsorted(LEVELS, count, "right") - 1
-    bits = max(64, int(level.sum()) * BITS_PER_ITEM) + 7 & ~7
-    found = np.zeros(bits, bool)
+    order = np.argsort(-level, kind="stable")
+    key, level = key[order], level[order]
+    found = np.zeros(int(level.sum()) * BITS_PER_ITEM // 64 + 1, np.uint64)
     for k in range(1, int(level.max(initial=0)) + 1):
-        found[probe(key[level >= k], k, np.uint64(bits)).ravel()] = True
-    return np.packbits(found, bitorder="little")
+        word, bits = probe(key[: np.searchsorted(-level, -k, "right")], k, len(found))
+        np.bitwise_or.at(found, word, bits)
+    return found
 
 
 @dataclass
@@ -111,12 +115,11 @@ class Filter:
     def count(self, key: np.ndarray) -> np.ndarray:
         """The count of each n-gram, to the precision of its level; its part must be here."""
         part = part_of(key, self.parts) - self.first
-        start, bits = self.starts[part].astype(np.uint64) * np.uint64(8), np.diff(self.starts)[part].astype(np.uint64) * np.uint64(8)
+        start, size = self.starts[part], np.diff(self.starts)[part]
         level, open_ = np.zeros(len(key), np.int64), np.arange(len(key))
         while len(open_):
-            place = probe(key[open_], level[open_] + 1, bits[open_]) + start[open_]
-            there = (self.data[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-            open_ = open_[there]
+            word, bits = probe(key[open_], level[open_] + 1, size[open_])
+            open_ = open_[self.data[word + start[open_]] & bits == bits]
             level[open_] += 1
             open_ = open_[level[open_] < len(LEVELS) - 1]
         return VALUES[level]
@@ -124,7 +127,7 @@ class Filter:
 
 def join_filters(found: dict[int, bytes], first: int, last: int, parts: int) -> Filter:
     """One filter over the parts ``first`` to ``last`` - 1; a part without n-grams is empty."""
-    data = [np.frombuffer(found.get(p, b"\0"), np.uint8) for p in range(first, last)]
+    data = [np.frombuffer(found.get(p, bytes(8)), np.uint64) for p in range(first, last)]
     return Filter(parts, first, np.cumsum([0, *map(len, data)]), np.concatenate(data))
 
 
@@ -232,6 +235,7 @@ def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", t
         keys = np.frombuffer(b"".join(r["keys"] for r in found), np.uint64)
         counts = np.frombuffer(b"".join(r["counts"] for r in found), np.uint32)
         pairs = join_filters({r.part - parts: r.filter for r in found if r.filter is not None}, first, last, parts)
+        del found
         sent = spark.sparkContext.broadcast(Pass(first, last, keys, counts, pairs))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,8 +250,7 @@ def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", t
                 here = model.holds(before)
                 token, before, place = token[here], before[here], row[here]
                 own = (looked_up(single.count, token) + 0.1) / scale
-                total = looked_up(lambda h: model.pairs.count(pair_key(h, TOTAL)), before)
-                kinds = looked_up(lambda h: model.pairs.count(pair_key(h, SUCCESSORS)), before)
+                total, kinds = looked_up(lambda h: np.stack([model.pairs.count(pair_key(h, x)) for x in (TOTAL, SUCCESSORS)], 1), before).T
                 both = np.minimum(looked_up(model.pairs.count, pair_key(before, token)), total)
                 paired = np.where(total > 0, (both + kinds * own) / np.maximum(total + kinds, 1), own)
                 score = per_row(place, n, np.log10((1 - PAIR_SHARE) * own + PAIR_SHARE * paired))

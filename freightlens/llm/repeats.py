@@ -51,19 +51,24 @@ def segments(data: np.ndarray, offsets: np.ndarray, prefix: np.ndarray, length:
 
 
 def send(shard: np.ndarray, shards: int, chunk: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each shard: the chunk, and the bytes of its part of every column."""
+    """A row for each shard: the chunk, and its part of every column as compressed differences of neighbours."""
+    squeeze = zstandard.ZstdCompressor(1).compress
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
     full = np.flatnonzero(np.diff(bounds))
-    parts = [pa.array([c[order[bounds[s] : bounds[s + 1]]].tobytes() for s in full], pa.binary()) for c in columns]
+    parts = [pa.array([squeeze(np.diff(c[order[bounds[s] : bounds[s + 1]]], prepend=c.dtype.type(0)).tobytes()) for s in full], pa.binary()) for c in columns]
     names = ["shard", "chunk", *(f"c{i}" for i in range(len(columns)))]
     return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(np.full(len(full), chunk)), *parts], names)
 
 
 def gather(rows: pa.Table, kinds: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """What :func:`send` cut up, of one shard: chunks, the number of items of each, and the joined columns."""
-    columns = [np.frombuffer(b"".join(rows.column(f"c{i}").to_pylist()), kind) for i, kind in enumerate(kinds)]
-    size = np.array([len(x) for x in rows.column("c0").to_pylist()], np.int64) // np.dtype(kinds[0]).itemsize
+    expand = zstandard.ZstdDecompressor().decompress
+    parts = [
+        [np.cumsum(np.frombuffer(expand(x), kind), dtype=kind) for x in rows.column(f"c{i}").to_pylist()] for i, kind in enumerate(kinds)
+    ]
+    columns = [np.concatenate(x) for x in parts]
+    size = np.array([len(x) for x in parts[0]], np.int64)
     return rows.column("chunk").to_numpy(), size, columns
 
 
@@ -85,7 +90,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ..
         first = TaskContext.get().partitionId() << 32
         for seq, (rows, data, offsets) in enumerate(text_slices(batches)):
             docs, carried = (pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(c)) for c in (0, 2))
-            columns = [pa.array([first + seq]), docs, carried, pa.array([offsets.tobytes()]), pa.array([zstandard.compress(data.tobytes(), 3)])]
+            columns = [pa.array([first + seq]), docs, carried, pa.array([offsets.tobytes()]), pa.array([zstandard.compress(data.tobytes(), 6)])]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "carried", "offsets", "body"])
 
     def unpack(row: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
