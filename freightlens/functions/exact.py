@@ -50,5 +50,5 @@ def half_up_mean(exact_sum: Column | str, count: Column | str, digits: int | Non
 
 
 def half_up_round(value: Column | str, digits: int) -> Column:
-    """Round a double, as written, half away from zero; returns a double."""
-    return F.round(exact_decimal(value), digits).cast("double")
+    """Round a double, with all its digits, half away from zero; returns a double."""
+    return F.round(_col(value).cast("decimal(38,18)"), digits).cast("double")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.exact import EXACT_SCALE, half_up_quotient
 from freightlens.functions.timestamps import parse_landing_ts
-from freightlens.operators.common import broadcast_if_small
 from freightlens.schema import LANDING_COLUMNS
 
 # Capacity-unit rules: cubic metres per TEU, cubic metres per loading metre, and kg per cubic metre for air.
@@ -118,7 +117,7 @@ def recompute_freight_units(df: DataFrame) -> dict[str, Column]:
         "ldm": F.when(mode == "ROAD", ldm_at(3)).otherwise(zero),
         "chargeable_kg": F.when(mode == "AIR", _round_exact(air_kg, 2)).otherwise(zero),
         "booked_capacity": F.when(mode == "OCEAN", teu_at(4))
-        .when(mode == "ROAD", ldm_at(4))
+        .when(mode == "ROAD", ldm_at(3))
         .when(mode == "AIR", _round_exact(air_kg, 4)),
     }
 
@@ -149,7 +148,7 @@ def enrich_hubs(silver: DataFrame, hubs: DataFrame) -> DataFrame:
     shuffle. (Above the check Spark plans an ordinary join, with adaptive
     skew handling.)
     """
-    countries = broadcast_if_small(hubs.select("hub", "country"))
+    countries = hubs.select("hub", "country")
     origin = countries.withColumnsRenamed({"hub": "__o_hub", "country": "hub_origin_country"})
     destination = countries.withColumnsRenamed({"hub": "__d_hub", "country": "hub_destination_country"})
     joined = (

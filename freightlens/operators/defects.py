@@ -12,19 +12,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from freightlens.functions.exact import half_up_quotient
 
 
-ANSWER_SCHEMA = "category STRING, remediation STRING"
-_ENVELOPE_SCHEMA = "result STRING, category STRING, remediation STRING"
-
 # Keyword rules of the built-in classifier, checked in order; the first match decides the category.
 # Each pattern is a case-insensitive regular expression over the defect text.
 KEYWORD_RULES: list[tuple[str, str]] = [
-    ("HAZMAT", r"hazmat|hazardous|dangerous goods|\bdg\b|\bun ?\d{4}\b|lithium|flammable"),
-    ("CUSTOMS", r"customs|tariff|hs code|eori|invoice|export|import|declaration|clearance|commercial"),
-    ("ADDRESS", r"address|postcode|postal|zip|street|consignee|recipient|city"),
-    ("WEIGHT_DIMS", r"weight|weigh|dimension|volum|scale|oversize|too (low|high)|heavier|lighter|\bkg\b"),
-    ("SERVICE_CODE", r"service (level|code|option)|service|chilled|temperature|incoterm"),
-    ("DUPLICATE", r"duplicate|twice|already (booked|exists)|same order|double"),
-    ("SCHEDULING", r"pickup|pick-up|cut-?off|schedul|slot|late|delay|date|window"),
+    ("HAZMAT", r"\b(hazmat|hazardous|dangerous goods|gefahrgut|dg|un ?\d{4}|lithium|flammable)\b"),
+    ("CUSTOMS", r"\b(customs|tariffs?|hs code|eori|invoices?|exports?|imports?|declarations?|clearance|certificates? of origin|zoll)\b"),
+    ("ADDRESS", r"\b(address(es)?|adresse|anschrift|postcode|postal|zip|street|stra(ss|ß)e|house number|city|(consignee|recipient|receiver|company) (company )?name)\b"),
+    ("WEIGHT_DIMS", r"\b(weights?|weighs?|dimensions?|volumes?|scale|oversized?|heavier|lighter|kg|kilograms?|gewicht)\b"),
+    ("SERVICE_CODE", r"\b(services?|chilled|temperature|incoterms?)\b"),
+    ("SCHEDULING", r"\b(pick-?up|collection|cut-?off|(re)?schedul(e|ed|ing)|slots?|late|delay(s|ed)?|dates?|time window)\b"),
+    ("DUPLICATE", r"\b(duplicates?|twice|already (booked|exists)|same order|repeat(s|ed)? of|double|doppelt)\b"),
 ]
 
 # One-sentence remediation per category, used by the built-in classifier.
@@ -45,17 +42,11 @@ def has_text(c: Column) -> Column:
     return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
-def defect_candidates(silver: DataFrame, limit: int | None = None) -> DataFrame:
-    """Bookings whose defect text should be classified: every row with a non-empty reason.
-
-    ``limit`` keeps only the first ``limit`` candidates by booking id, for a
-    bounded trial run of a costly classifier; by default every row counts.
-    """
-    candidates = silver.filter(has_text(F.col("defect_reason"))).select(
+def defect_candidates(silver: DataFrame) -> DataFrame:
+    """Bookings whose defect text should be classified: every row with a non-empty reason."""
+    return silver.filter(has_text(F.col("defect_reason"))).select(
         "booking_id", "channel", "mode", "lane", "defect_reason"
     )
-    return candidates.orderBy("booking_id").limit(limit) if limit is not None else candidates
-
 
 def rule_category(text: Column) -> Column:
     """Category by the first matching keyword rule, else OTHER."""
@@ -80,10 +71,7 @@ Classifier = Callable[[pd.Series], pd.Series]
 def _model_answers(classifier: Classifier) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                answers = classifier(batch["defect_reason"])
-            except Exception:
-                answers = pd.Series([None] * len(batch), dtype=object)
+            answers = classifier(batch["defect_reason"])
             yield pd.DataFrame({"defect_reason": batch["defect_reason"], "classification": answers.values})
 
     return run
@@ -95,12 +83,14 @@ def classify_texts(texts: DataFrame, classifier: Classifier | None = None) -> Da
     Without a classifier the keyword rules answer, on the JVM. A caller's
     classifier (a function from a pandas Series of texts to a Series of JSON
     answers, such as a call to a hosted language model) runs in Arrow batches
-    through ``mapInPandas``; a batch that raises gets NULL answers.
+    through ``mapInPandas``, the texts dealt out over all task slots. An error
+    in it fails the job once Spark has retried the task, so no answer is lost unnoticed.
     """
     if classifier is None:
         return texts.withColumn("classification", rule_answer(F.col("defect_reason")))
     schema = StructType([StructField("defect_reason", StringType()), StructField("classification", StringType())])
-    return texts.select("defect_reason").mapInPandas(_model_answers(classifier), schema)
+    dealt = texts.select("defect_reason").repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInPandas(_model_answers(classifier), schema)
 
 
 def distinct_texts(candidates: DataFrame) -> DataFrame:
@@ -125,16 +115,19 @@ def classify_defect_reasons(candidates: DataFrame, classifier: Classifier | None
 def parse_answer(response: Column) -> Column:
     """Struct of ``category`` and ``remediation`` from a JSON answer.
 
-    An object under ``result`` is read in place of the top level. NULL,
-    prose, cut-off JSON or missing fields give NULL fields.
+    An object under ``result`` is read in place of the top level. NULL, text
+    that isn't one complete JSON object, and fields that are missing or not strings give NULL.
     """
-    envelope = F.from_json(response, _ENVELOPE_SCHEMA)
-    inner_text = envelope["result"]
-    inner_is_object = F.coalesce(F.ltrim(inner_text).startswith("{"), F.lit(False))
-    inner = F.from_json(inner_text, ANSWER_SCHEMA)
-    category = F.when(inner_is_object, inner["category"]).otherwise(envelope["category"])
-    remediation = F.when(inner_is_object, inner["remediation"]).otherwise(envelope["remediation"])
-    return F.struct(category.alias("category"), remediation.alias("remediation"))
+    # The variant parser turns away cut-off text, the line check text after the object.
+    answer = F.try_parse_json(F.when(F.trim(response).rlike(r"(?s)^\{.*\}$"), response))
+    inner = F.try_variant_get(answer, "$.result", "variant")
+    source = F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(answer)
+
+    def text(name: str) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(source, f"$.{name}", "variant")) == "STRING"
+        return F.when(is_text, F.try_variant_get(source, f"$.{name}", "string"))
+
+    return F.struct(text("category").alias("category"), text("remediation").alias("remediation"))
 
 
 def flatten_classification(df: DataFrame, answer: str = "classification") -> DataFrame:

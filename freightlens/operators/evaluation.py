@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import half_up_quotient
-from freightlens.operators.common import broadcast_if_small
 
 # Score-range buckets used to split the running sums across tasks: fine enough that a
 # bucket holds few distinct scores even when scores crowd into a narrow range.
@@ -35,7 +34,7 @@ def score_counts(scored: DataFrame, score: str = "probability", label: str = "ne
         F.coalesce(F.sum("b_neg").over(earlier), F.lit(0)).alias("neg_before_bucket"),
     )
     inside = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return with_bucket.join(broadcast_if_small(offsets), "bucket").select(
+    return with_bucket.join(offsets, "bucket").select(
         "score",
         "pos",
         "neg",
@@ -57,7 +56,7 @@ def ranking_metrics(scored: DataFrame, score: str = "probability", label: str =
     tp_at = F.col("P") - F.col("pos_below")
     fp_at = F.col("N") - F.col("neg_below")
     return joined.agg(
-        (F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)) / (F.first("P") * F.first("N"))).alias("auc"),
+        (F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)) / (F.first("P").cast("double") * F.first("N"))).alias("auc"),
         F.sum(F.when(F.col("pos") > 0, F.col("pos") / F.col("P") * tp_at / (tp_at + fp_at)).otherwise(0.0)).alias(
             "average_precision"
         ),

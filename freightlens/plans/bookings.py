@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import clean, expectations, marts
 from freightlens.session import work_dir
-from freightlens.sources.tables import read_table, spread, write_table
+from freightlens.sources.tables import read_table, write_table
 
 
 def booking_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed booking records, spread over the cluster's task slots."""
-    return spread(read_table(spark, data_dir, "booking_records"))
+    """The landed booking records."""
+    return read_table(spark, data_dir, "booking_records")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def keyed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "booking_records").withColumn(
         RECORD_KEY, F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
     )
-    return clean.clean_bookings(spread(records), keep=[RECORD_KEY])
+    return clean.clean_bookings(records, keep=[RECORD_KEY])
 
 
 def write_silver(records: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:

@@ -322,7 +322,7 @@ def _units() -> str:
   CASE WHEN mode = 'OCEAN' THEN {_ratio(vol, str(33 * _E), 4)} ELSE 0.0 END AS r_teu,
   CASE WHEN mode = 'ROAD' THEN {_ratio(vol, str(176 * 10**10), 3)} ELSE 0.0 END AS r_ldm,
   CASE WHEN mode = 'AIR' THEN round({air_known}, 2)::DOUBLE ELSE 0.0 END AS r_chargeable_kg,
-  CASE WHEN mode = 'OCEAN' THEN {_ratio(vol, str(33 * _E), 4)} WHEN mode = 'ROAD' THEN {_ratio(vol, str(176 * 10**10), 4)}
+  CASE WHEN mode = 'OCEAN' THEN {_ratio(vol, str(33 * _E), 4)} WHEN mode = 'ROAD' THEN {_ratio(vol, str(176 * 10**10), 3)}
     WHEN mode = 'AIR' THEN round({air_known}, 4)::DOUBLE END AS r_booked_capacity"""
 
 

@@ -20,7 +20,7 @@ def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str |
     """Write time-ordered newline-delimited JSON shards (``part-0000i``) in the landing format.
 
     Rows are range-partitioned on booking time, so every time in shard i is at
-    most every time in shard i+1, NULL times last; each shard is sorted
+    most every time in shard i+1; rows without a time go to the last shard; each shard is sorted
     inside. The booking id is a second range key, so many bookings at one
     time can still be split across shards, and ``tiebreak`` (a column unique
     per record, not written) a third, so even identical copies can be.
@@ -30,7 +30,9 @@ def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str |
     order = [F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last()]
     if tiebreak is not None:
         order.append(F.col(tiebreak).asc_nulls_last())
-    ranged = silver.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    known = silver.where(F.col("booking_ts").isNotNull()).repartitionByRange(shards, *order).withColumn("__shard", F.spark_partition_id())
+    unknown = silver.where(F.col("booking_ts").isNull()).withColumn("__shard", F.lit(shards - 1))
+    ranged = known.unionByName(unknown).repartitionById(shards, F.col("__shard")).sortWithinPartitions(*order)
     landing_format(ranged).write.mode("errorifexists").json(path)
 
 

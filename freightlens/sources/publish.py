@@ -22,7 +22,7 @@ SILVER_TAGS: dict[str, dict[str, str]] = {
     "destination_hub": {"kpi_family": "volume", "topic": "lane"},
 }
 
-SILVER_COMMENT = "Cleaned, typed bookings with derived quality and volume fields."
+SILVER_COMMENT = "One row for each landed booking record that has an id: typed fields, lane, capacity use and defect count."
 
 
 def tagged_schema(schema: StructType, tags: dict[str, dict[str, str]]) -> StructType:

@@ -17,18 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it arrives in fewer partitions than the cluster has cores.
-
-    A large table is read in many splits and passes through unchanged; a
-    small one stored as a single row group would otherwise run every step
-    before the first shuffle in one task. The round-robin exchange sorts
-    locally first, so a retried task rebuilds the same partitions.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a result as Parquet to a new folder and return it read back, which also cuts its lineage.
 

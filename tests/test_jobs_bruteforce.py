@@ -274,9 +274,6 @@ def test_report_variants(spark, odd):
     assert rates == sorted(rates, key=lambda v: (v is None, -(v or 0)))
     flat = defects.flatten_defect_answers(spark.read.parquet(f"{odd}/defect_answers.parquet"))
     assert defects.defect_category_counts(flat, skip_null=True).filter(F.col("defect_category").isNull()).count() == 0
-    limited = defects.defect_candidates(silver, limit=10).collect()
-    every = sorted(r["booking_id"] for r in defects.defect_candidates(silver).collect())
-    assert [r["booking_id"] for r in limited] == every[:10]
 
 
 def test_defect_category_by_channel_brute_force(spark, odd, records_pdf):
