@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 from freightlens.llm.text import LOWER, SPACE, text_slices, word_hashes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Places of a word table, and the words it holds before it starts afresh. This bounds its memory to about 100 MB.
-TABLE_PLACES = 1 << 22
-TABLE_WORDS = 1 << 21
+# Places of a word table, and the words it holds before it starts afresh. This bounds its memory to about 50 MB.
+TABLE_PLACES = 1 << 21
+TABLE_WORDS = 1 << 20
 
 # Byte-level BPE writes printable bytes as themselves and the others as the characters from 256 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -101,8 +101,9 @@ def pooled(documents: DataFrame, vectors: np.ndarray, doc_id: str = "doc_id", te
                 filled = np.flatnonzero(n)
                 first, size = (np.cumsum(n) - n)[filled], n[filled, None]
                 value = sent.value[unit]
-                both = np.concatenate([value, value * value], axis=1)
-                mean, square = np.split(np.add.reduceat(both, first, axis=0) / size, 2, axis=1)
+                mean = np.add.reduceat(value, first, axis=0) / size
+                value *= value
+                square = np.add.reduceat(value, first, axis=0) / size
                 out[filled] = np.concatenate([mean, np.sqrt(np.maximum(square - mean * mean, 0))], axis=1)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in out], pa.binary())], ["doc_id", "pool"])
 

@@ -26,7 +26,7 @@ from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
 GRAM = 24
-CHUNKS_PER_SHARD = 8
+CHUNKS_PER_SHARD = 16
 _PLACE_BITS = np.uint64(34)
 
 

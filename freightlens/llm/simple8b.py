@@ -92,7 +92,7 @@ def write_tokens(
 ) -> None:
     """Encode whole texts, append ``end_id`` to each, and write the packed ids in ascending order of ``doc_id``.
 
-    Each stored row holds about two megabytes of text: its documents, their
+    Each stored row holds about a megabyte of text: its documents, their
     numbers of ids, the packed words, block offsets and escapes. ``part`` is
     the file's place in the order, ``before`` the ids of earlier rows in the
     same file. A NULL or empty text holds the end id alone. Rows with an equal
