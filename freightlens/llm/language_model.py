@@ -3,18 +3,21 @@
 After Talbot and Osborne (2007): a count is rounded to one of a few hundred levels,
 which grow geometrically, and an n-gram goes into the filter once for each
 level up to its own. Asking for level after level until one is missing gives the
-count back. The filter holds the words, the word pairs, and for every history its total
-and its number of different successors; Witten-Bell smoothing joins them.
+count back. The filter holds the words and the word pairs; a pair's estimate leans on
+its word's own (Dirichlet smoothing).
+
+The filter grows with the corpus, so no worker holds it whole. It is cut into parts by
+hash, and each text asks every part once for the n-grams that lie there.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +26,16 @@ from freightlens.llm.text import LOWER, mix, per_row, text_slices, word_hashes,
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
-START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-TOTAL, SUCCESSORS = np.uint64(0xA4093822299F31D0), np.uint64(0x082EFA98EC4E6C89)
-HIGH = np.uint64(0xFFFFFFFF00000000)
+END = np.uint64(0x13198A2E03707344)
+# The lowest bit of a key tells words from pairs.
+WORD = np.uint64(1)
 
 BITS_PER_ITEM, PROBES = 16, 5
 GROWTH = 1.15
-# Bytes of text behind each part of the counts, bytes counted at a time in a task, and bytes sent to the tasks at a time.
-PART_BYTES, BATCH_BYTES, PASS_BYTES = 16 << 20, 16 << 20, 40 << 20
-# Share of the word-pair estimate in a probability; the rest is the word's own.
-PAIR_SHARE = 0.3
+# Bytes of text behind each part of the filter, and bytes of text that a task looks up at a time.
+PART_BYTES, CHUNK_BYTES = 16 << 20, 4 << 20
+# How many sightings of a history the word's own probability weighs as much as.
+OWN_WEIGHT = 50.0
 
 
 def count_levels() -> np.ndarray:
@@ -49,36 +52,23 @@ VALUES = np.append(np.sqrt(LEVELS[:-1].astype(float) * (LEVELS[1:] - 1)), LEVELS
 
 
 def part_of(key: np.ndarray, parts: int) -> np.ndarray:
-    """The part that holds a key: equal ranges of its high half, so a history and its pairs share one."""
+    """The part that holds a key: equal ranges of its high half."""
     return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def pair_key(history: np.ndarray, word: np.ndarray | np.uint64) -> np.ndarray:
-    """A key for a word after a history, of which the high half stands for it."""
-    history = history & HIGH
-    return history | mix(history * np.uint64(3) + word) >> np.uint64(32)
-
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order; the place there of every token, and of its pair with the token before; and its text.
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, hash of the token before, and row of every token: lower-case words, then one end for each text."""
+    Tokens are lower-case words, then one end for each text. Before the first word stands the end of another text.
+    """
     data = LOWER[data]
     start, end, row = words(data, offsets)
     stop = np.searchsorted(row, np.arange(len(offsets) - 1), "right")
     token = np.insert(word_hashes(data, start, end), stop, END)
     row = np.insert(row, stop, np.arange(len(offsets) - 1))
-    before = np.append(START, token[:-1])
-    before[np.append(True, row[1:] != row[:-1])] = START
-    return token, before, row
-
-
-def summed(key: np.ndarray, count: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's counts."""
-    if count is None:
-        return np.unique(key, return_counts=True)
-    order = np.argsort(key)
-    key, count = key[order], count[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(count.astype(np.int64), first) if len(key) else count.astype(np.int64)
+    pair = mix(np.append(END, token[:-1]) * np.uint64(3) + token)
+    key, place = np.unique(np.concatenate([token | WORD, pair & ~WORD]), return_inverse=True)
+    return key, place[: len(token)], place[len(token) :], row
 
 
 def probe(key: np.ndarray, level: int | np.ndarray, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,172 +93,116 @@ def build_filter(key: np.ndarray, count: np.ndarray) -> np.ndarray:
     return found
 
 
-@dataclass
-class Filter:
-    """The filters of neighbouring parts, end to end."""
-
-    parts: int
-    first: int
-    starts: np.ndarray
-    data: np.ndarray
-
-    def count(self, key: np.ndarray) -> np.ndarray:
-        """The count of each n-gram, to the precision of its level; its part must be here."""
-        part = part_of(key, self.parts) - self.first
-        start, size = self.starts[part], np.diff(self.starts)[part]
-        level, open_ = np.zeros(len(key), np.int64), np.arange(len(key))
-        while len(open_):
-            word, bits = probe(key[open_], level[open_] + 1, size[open_])
-            open_ = open_[self.data[word + start[open_]] & bits == bits]
-            level[open_] += 1
-            open_ = open_[level[open_] < len(LEVELS) - 1]
-        return VALUES[level]
+def levels_of(found: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The level of each n-gram's count: how many levels in a row the filter holds."""
+    level, open_ = np.zeros(len(key), np.uint8), np.arange(len(key))
+    while len(open_):
+        word, bits = probe(key[open_], level[open_] + np.uint64(1), len(found))
+        open_ = open_[found[word] & bits == bits]
+        level[open_] += 1
+        open_ = open_[level[open_] < len(LEVELS) - 1]
+    return level
 
 
-def join_filters(found: dict[int, bytes], first: int, last: int, parts: int) -> Filter:
-    """One filter over the parts ``first`` to ``last`` - 1; a part without n-grams is empty."""
-    data = [np.frombuffer(found.get(p, bytes(8)), np.uint64) for p in range(first, last)]
-    return Filter(parts, first, np.cumsum([0, *map(len, data)]), np.concatenate(data))
+def pack(documents: DataFrame) -> DataFrame:
+    """Whole texts in compressed chunks, so that both passes over them see the same ones."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for seq, (rows, data, offsets) in enumerate(text_slices(batches, max_bytes=CHUNK_BYTES)):
+            docs, held = (pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(c)) for c in (0, 2))
+            columns = [pa.array([first + seq]), docs, held, pa.array([offsets.tobytes()]), pa.array([zstandard.compress(data.tobytes(), 3)])]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "held_out", "offsets", "body"])
 
-def looked_up(find: Callable[[np.ndarray], np.ndarray], key: np.ndarray) -> np.ndarray:
-    """``find`` of every key, asked once for each distinct one."""
-    distinct, place = np.unique(key, return_inverse=True)
-    return find(distinct)[place]
+    return documents.mapInArrow(run, f"chunk long, docs array<{kind}>, held_out array<boolean>, offsets binary, body binary")
 
 
-@dataclass
-class Pass:
-    """What the tasks need for the words and histories of the parts ``first`` to ``last`` - 1."""
+def unpack(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a chunk's texts and where each one starts."""
+    body = zstandard.decompress(row.column("body")[0].as_py())
+    return np.frombuffer(body, np.uint8), np.frombuffer(row.column("offsets")[0].as_py(), np.int64)
 
-    first: int
-    last: int
-    keys: np.ndarray
-    counts: np.ndarray
-    pairs: Filter
 
-    def exact(self, word: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(word), np.int64)
-        place = np.minimum(np.searchsorted(self.keys, word), len(self.keys) - 1)
-        return np.where(self.keys[place] == word, self.counts[place], 0)
+def look_up(packed: DataFrame, parts: int) -> DataFrame:
+    """Build every part of the filter from the training texts, and answer what each chunk asks of it.
 
-    def holds(self, key: np.ndarray) -> np.ndarray:
-        part = part_of(key, self.pairs.parts)
-        return (part >= self.first) & (part < self.last)
-
-
-def count_ngrams(documents: DataFrame, parts: int) -> DataFrame:
-    """Counts of all training texts, by ``part``: words in the first ``parts``, then word pairs.
-
-    Word parts have exact ``keys`` and ``counts``; all have a ``filter``.
+    Returns a row for each ``chunk`` and ``part``: the ``levels`` of its n-grams, in the order of their keys,
+    and the exact ``counts`` of the words among them. ``distinct`` and ``total`` add up to
+    the number of different words and of all tokens in the training texts.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def counted() -> pa.RecordBatch:
-            token, before = map(np.concatenate, zip(*held))
-            word, pair = summed(token), summed(pair_key(before, token))
-            part = np.concatenate([part_of(word[0], parts), part_of(pair[0], parts) + parts])
-            return send(part, 2 * parts, 0, [np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]).astype(np.uint32)])
-
-        size = 0
-        for _, data, offsets in text_slices(batches):
-            held.append(tokens(data, offsets)[:2])
-            size += len(data)
-            if size >= BATCH_BYTES:
-                yield counted()
-                held, size = [], 0
-        if held:
-            yield counted()
-
-    def merge(rows: pa.Table) -> pa.Table:
-        part = rows.column("shard")[0].as_py()
-        key, n = summed(*gather(rows, ["u8", "u4"])[2])
-        exact = [key.tobytes(), np.minimum(n, 2**32 - 1).astype(np.uint32).tobytes()] if part < parts else [b"", b""]
-        size, total = (len(key), int(n.sum())) if part < parts else (0, 0)
-        if part >= parts:
-            history, first = np.unique(key & HIGH, return_index=True)
-            totals, kinds = np.add.reduceat(n, first), np.diff(np.append(first, len(key)))
-            key = np.concatenate([key, pair_key(history, TOTAL), pair_key(history, SUCCESSORS)])
-            n = np.concatenate([n, totals, kinds])
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                chunk = batch.slice(i, 1)
+                key, token, pair, row = ngrams(*unpack(chunk))
+                learn = ~chunk.column("held_out").flatten().to_numpy(zero_copy_only=False)[row]
+                count = np.bincount(np.concatenate([token[learn], pair[learn]]), minlength=len(key))
+                yield send(part_of(key, parts), parts, chunk.column("chunk")[0].as_py(), [key, count.astype(np.uint32)])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        chunks, size, (asked, n) = gather(rows, ["u8", "u4"])
+        key, place = np.unique(asked, return_inverse=True)
+        count = np.bincount(place, n).astype(np.int64)
+        seen, word = count > 0, key & WORD == WORD
+        level = levels_of(build_filter(key[seen], count[seen]), key)
+        squeeze = zstandard.ZstdCompressor(1).compress
+        levels, counts = [], []
+        for one in np.split(place, np.cumsum(size)[:-1]):
+            levels.append(squeeze(level[one].tobytes()))
+            counts.append(squeeze(count[one[word[one]]].tobytes()))
+        once = np.arange(len(chunks)) == 0
         return pa.table({
-            "part": pa.array([part], pa.int32()), "size": [size], "total": [total], "keys": pa.array([exact[0]], pa.binary()),
-            "counts": pa.array([exact[1]], pa.binary()), "filter": pa.array([build_filter(key, n).tobytes()], pa.binary()),
+            "chunk": chunks, "part": rows.column("shard"), "levels": pa.array(levels, pa.binary()), "counts": pa.array(counts, pa.binary()),
+            "distinct": once * (seen & word).sum(), "total": once * count[word].sum(),
         })
 
-    sent = documents.select("text").mapInArrow(count, "shard int, chunk long, c0 binary, c1 binary")
-    return sent.groupBy("shard").applyInArrow(merge, "part int, size long, total long, keys binary, counts binary, filter binary")
+    asked = packed.drop("docs").mapInArrow(ask, "shard int, chunk long, c0 binary, c1 binary")
+    return asked.groupBy("shard").applyInArrow(answer, "chunk long, part int, levels binary, counts binary, distinct long, total long")
 
 
 def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text under the model, and under exact add-0.1 word counts.
 
     Documents with crc32(doc_id as text) mod ``folds`` = 0 are ``held_out``; the model learns
-    from all others. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and
-    ``score``. A NULL or empty text is one end token. Rows with an equal ``doc_id`` count as one document.
-
-    Counts are cut into parts by hash. The parts are sent to the tasks in passes of at
-    most about :data:`PASS_BYTES`, and each pass adds up the tokens whose word, or history, it holds, so what a
-    worker keeps doesn't grow with the corpus. Only the words' own filter goes along every time; it is the smallest.
+    from all others. Returns a row for each row of ``documents``: ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known``, ``train_tokens``, ``base_score`` and ``score``. A NULL or empty text is one end token; a NULL
+    ``doc_id`` isn't held out.
     """
-    spark = documents.sparkSession
+    folder = work_dir(documents.sparkSession, "ngrams")
     kind = documents.schema[doc_id].dataType.simpleString()
-    narrow = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+    held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
+    narrow = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
     parts = (narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    stored = write_table(count_ngrams(narrow.where(~held_out), parts), f"{work_dir(spark, 'ngrams')}/counts")
-
-    is_word = F.col("part") < parts
-    size = F.octet_length("keys") + F.octet_length("counts") + F.when(is_word, 0).otherwise(F.octet_length("filter"))
-    sizes = stored.groupBy((F.col("part") % parts).alias("p")).agg(F.sum(size).alias("bytes"), F.sum("total").alias("n"), F.sum("size").alias("v"))
-    rows = {r.p: r for r in sizes.collect()}
-    train_tokens, distinct = sum(r.n for r in rows.values()), sum(r.v for r in rows.values())
+    packed = write_table(pack(narrow), f"{folder}/chunks")
+    answers = write_table(look_up(packed, parts), f"{folder}/answers")
+    train_tokens, distinct = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
     scale = train_tokens + 0.1 * (distinct + 1)
-    words_filter = {r.part: r.filter for r in stored.where(is_word).select("part", "filter").collect()}
-    word_counts = spark.sparkContext.broadcast(join_filters(words_filter, 0, parts, parts))
-
-    def score_pass(first: int, last: int) -> DataFrame:
-        mine = stored.where((F.col("part") % parts).between(first, last - 1)).orderBy("part")
-        found = mine.withColumn("filter", F.when(~is_word, F.col("filter"))).select("part", "keys", "counts", "filter").collect()
-        keys = np.frombuffer(b"".join(r["keys"] for r in found), np.uint64)
-        counts = np.frombuffer(b"".join(r["counts"] for r in found), np.uint32)
-        pairs = join_filters({r.part - parts: r.filter for r in found if r.filter is not None}, first, last, parts)
-        del found
-        sent = spark.sparkContext.broadcast(Pass(first, last, keys, counts, pairs))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, single = sent.value, word_counts.value
-            for rows, data, offsets in text_slices(batches):
-                n = len(rows)
-                token, before, row = tokens(data, offsets)
-                here = model.holds(token)
-                count = looked_up(model.exact, token[here])
-                base = per_row(row[here], n, np.log10((count + 0.1) / scale))
-                known = per_row(row[here], n, count > 0).astype(np.int64)
-                here = model.holds(before)
-                token, before, place = token[here], before[here], row[here]
-                own = (looked_up(single.count, token) + 0.1) / scale
-                total, kinds = looked_up(lambda h: np.stack([model.pairs.count(pair_key(h, x)) for x in (TOTAL, SUCCESSORS)], 1), before).T
-                both = np.minimum(looked_up(model.pairs.count, pair_key(before, token)), total)
-                paired = np.where(total > 0, (both + kinds * own) / np.maximum(total + kinds, 1), own)
-                score = per_row(place, n, np.log10((1 - PAIR_SHARE) * own + PAIR_SHARE * paired))
-                size = per_row(row, n) if first == 0 else np.zeros(n, np.int64)
-                yield pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, (size, known, base, score))], ["doc_id", *names])
-
-        return narrow.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
-
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    cuts, held = [0], 0
-    for p in range(parts):
-        more = rows[p].bytes if p in rows else 0
-        if held and held + more > PASS_BYTES:
-            cuts.append(p)
-            held = 0
-        held += more
-    scored = functools.reduce(DataFrame.union, map(score_pass, cuts, [*cuts[1:], parts]))
-    summed_up = scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names])
-    return summed_up.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for i in range(len(batch)):
+                chunk = batch.slice(i, 1)
+                docs, held = chunk.column("docs").flatten(), chunk.column("held_out").flatten()
+                key, token, pair, row = ngrams(*unpack(chunk))
+                found = sorted(chunk.column("answers")[0].as_py(), key=lambda a: a["part"])
+                count = VALUES[np.frombuffer(b"".join(expand(a["levels"]) for a in found), np.uint8)]
+                exact = np.zeros(len(key), np.int64)
+                exact[key & WORD == WORD] = np.frombuffer(b"".join(expand(a["counts"]) for a in found), np.int64)
+                own = (count[token] + 0.1) / scale
+                # The last token of all is an end, which also stands before the first.
+                history = count[np.roll(token, 1)]
+                both = np.minimum(count[pair], history)
+                score = np.log10((both + OWN_WEIGHT * own) / (history + OWN_WEIGHT))
+                base = np.log10((exact[token] + 0.1) / scale)
+                sums = [per_row(row, len(docs), w) for w in (None, exact[token] > 0, base, score)]
+                columns = [pa.array(x.astype(t)) for x, t in zip(sums, (np.int64, np.int64, float, float))]
+                yield pa.RecordBatch.from_arrays([docs, held, *columns], names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    by_chunk = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "levels", "counts")).alias("answers"))
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = packed.join(by_chunk, "chunk").mapInArrow(run, schema)
+    return scored.select(*names[:4], F.lit(train_tokens).cast("long").alias("train_tokens"), *names[4:])

@@ -51,9 +51,9 @@ def test_rules_count_exactly_and_tell_quality(corpus, documents, texts, empty):
     assert quality_rules.apply_rules(empty, model).count() == 0
 
 
-@pytest.mark.parametrize("pass_bytes", [40 << 20, 2000])
-def test_language_model_beats_exact_word_counts(documents, texts, pass_bytes, monkeypatch):
-    monkeypatch.setattr(language_model, "PASS_BYTES", pass_bytes)
+@pytest.mark.parametrize("chunk_bytes", [4 << 20, 2000])
+def test_language_model_beats_exact_word_counts(documents, texts, empty, chunk_bytes, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk_bytes)
     monkeypatch.setattr(language_model, "PART_BYTES", 20_000)
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for i, t in texts.items()}
@@ -68,12 +68,18 @@ def test_language_model_beats_exact_word_counts(documents, texts, pass_bytes, mo
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(t), sum(count[w] > 0 for w in t), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
+    assert language_model.score_texts(empty).count() == 0
+
+
+def test_language_model_foretells_unseen_documents_better_than_word_counts(corpus):
+    held = language_model.score_texts(corpus[0]).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > held[1]
 
 
 def test_filter_gives_counts_back_to_their_level():
     key = np.random.default_rng(0).integers(0, 2**63, 3000, dtype=np.uint64)
     count = np.arange(1, 3001)
     found = language_model.build_filter(key, count)
-    kept = language_model.Filter(1, 0, np.array([0, len(found)]), found).count(key)
+    kept = language_model.VALUES[language_model.levels_of(found, key)]
     assert (kept >= count / 1.16).all() and (np.abs(kept / count - 1) < 0.16).mean() > 0.97
-    assert (language_model.Filter(1, 0, np.array([0, len(found)]), found).count(key + np.uint64(1)) > 0).mean() < 0.02
+    assert (language_model.levels_of(found, key + np.uint64(1)) > 0).mean() < 0.02
