@@ -36,9 +36,13 @@ def landing_file_audit(records: DataFrame) -> DataFrame:
 
 
 def duplicate_booking_report(records: DataFrame) -> DataFrame:
-    """Booking ids found in more than one landed row, with their versions, files and landing times."""
+    """Booking ids found in more than one landed row, with their versions, files and landing times.
+
+    Repeated ids are found from the id column alone; only their rows are compared in full.
+    """
+    repeated = records.filter(F.col("booking_id").isNotNull()).groupBy("booking_id").count().filter("count > 1")
     per_version_file = (
-        records.filter(F.col("booking_id").isNotNull())
+        records.join(repeated, "booking_id", "left_semi")
         .groupBy(*LANDING_COLUMNS, "source_file")
         .agg(
             F.count(F.lit(1)).alias("__n"),
@@ -47,14 +51,13 @@ def duplicate_booking_report(records: DataFrame) -> DataFrame:
         )
     )
     version = F.struct(*[F.col(c) for c in LANDING_COLUMNS])
-    per_id = per_version_file.groupBy("booking_id").agg(
+    return per_version_file.groupBy("booking_id").agg(
         F.sum("__n").cast("bigint").alias("records"),
         F.count_distinct(version).cast("bigint").alias("versions"),
         F.count_distinct("source_file").cast("bigint").alias("files"),
         F.min("__first").alias("first_landed_at"),
         F.max("__last").alias("last_landed_at"),
     )
-    return per_id.filter(F.col("records") > 1)
 
 
 def null_profile(records: DataFrame, columns: list[str] = LANDING_COLUMNS) -> DataFrame:

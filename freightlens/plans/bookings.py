@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import clean, expectations, marts
-from freightlens.session import work_dir
+from freightlens.session import shared_dir, work_dir
+from freightlens.sources import publish
 from freightlens.sources.tables import read_table, write_table
 
 
@@ -102,25 +103,37 @@ def quality_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_mart(spark, data_dir, "quality_monthly_trend")
 
 
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, data_dir: str, silver_table: str = "silver.bookings_clean", gold: str = "gold") -> DataFrame:
     """Rebuild silver once, then all six marts from it; report each table's row count.
 
-    Silver is written first and every mart reads the stored copy, so the
-    landed records are parsed once.
+    Silver becomes the table ``silver_table``, and each mart one of its own name in the database ``gold``
+    (read it with :func:`stored_mart`). A refresh replaces the tables' previous versions.
     """
-    base = work_dir(spark, "refresh")
-    stored, _ = write_silver(booking_records(spark, data_dir), f"{base}/bookings_clean")
+    root = f"{shared_dir(spark)}/freightlens/published"
+    records = booking_records(spark, data_dir)
+    write_table(expectations.expectation_report(records, expectations.booking_rules()), work_dir(spark, "expectations"))
+    version = publish.publish_table(
+        clean.clean_bookings(records), silver_table, f"{root}/bookings_clean", publish.SILVER_COMMENT, publish.SILVER_TAGS
+    )
+    stored = spark.read.parquet(version)
     tables = {"bookings_clean": stored}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {gold}")
+
+    def store(name: str) -> DataFrame:
+        build = marts.MART_BUILDERS[name]
+        return spark.read.parquet(publish.publish_table(build(stored), f"{gold}.{name}", f"{root}/{name}", build.__doc__.splitlines()[0]))
+
     # The six marts are independent jobs over the stored silver; submitting them
     # together lets the scheduler overlap their scans and small final stages.
     with ThreadPoolExecutor(max_workers=len(marts.MART_BUILDERS)) as pool:
-        futures = {
-            name: pool.submit(write_table, build(stored), f"{base}/{name}") for name, build in marts.MART_BUILDERS.items()
-        }
-        for name, future in futures.items():
-            tables[name] = future.result()
+        tables |= zip(marts.MART_BUILDERS, pool.map(store, marts.MART_BUILDERS))
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def stored_mart(spark: SparkSession, name: str, gold: str = "gold") -> DataFrame:
+    """A mart as the last :func:`refresh_marts` left it."""
+    return spark.table(f"{gold}.{name}")

@@ -1,4 +1,8 @@
-"""Jobs answering KPI, dashboard and drill-down questions over silver bookings and the marts."""
+"""Jobs answering KPI, dashboard and drill-down questions over silver bookings and the marts.
+
+Jobs with a ``mart`` argument read that stored mart (see :func:`freightlens.plans.bookings.stored_mart`);
+without it they build the mart from the landed records.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +12,19 @@ from freightlens.operators import drilldown, marts, reports
 from freightlens.plans.bookings import silver
 
 
-def velocity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity_mix(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Bookings per lead-time bucket, summed from the weekly velocity mart."""
-    return reports.velocity_mix(marts.booking_velocity(silver(spark, data_dir)))
+    return reports.velocity_mix(mart or marts.booking_velocity(silver(spark, data_dir)))
 
 
-def monthly_volume_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volume_by_mode(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Bookings per month and mode, rolled up from the daily volume mart."""
-    return reports.monthly_volume_by_mode(marts.volume_daily_by_mode(silver(spark, data_dir)))
+    return reports.monthly_volume_by_mode(mart or marts.volume_daily_by_mode(silver(spark, data_dir)))
 
 
-def utilization_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_by_mode(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Unweighted means of the daily volume mart's stored utilization and lead time, per mode."""
-    return reports.utilization_by_mode(marts.volume_daily_by_mode(silver(spark, data_dir)))
+    return reports.utilization_by_mode(mart or marts.volume_daily_by_mode(silver(spark, data_dir)))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +57,19 @@ def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_mix(silver(spark, data_dir))
 
 
-def top_lane_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_lane_modes(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """The 15 busiest lane and mode combinations."""
-    return reports.top_lane_modes(marts.lane_concentration(silver(spark, data_dir)))
+    return reports.top_lane_modes(mart or marts.lane_concentration(silver(spark, data_dir)))
 
 
-def top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_lanes(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """The 12 busiest lanes across modes."""
-    return reports.top_lanes(marts.lane_concentration(silver(spark, data_dir)))
+    return reports.top_lanes(mart or marts.lane_concentration(silver(spark, data_dir)))
 
 
-def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Electronic share and no-show rate by month, from the monthly quality mart."""
-    return reports.monthly_series(marts.quality_monthly_trend(silver(spark, data_dir)))
+    return reports.monthly_series(mart or marts.quality_monthly_trend(silver(spark, data_dir)))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_snapshot(silver(spark, data_dir))
 
 
-def top_defect_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_defect_by_channel(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Per channel, the completeness defect with the highest rate."""
-    return reports.top_defect_by_channel(marts.completeness_breakdown(silver(spark, data_dir)))
+    return reports.top_defect_by_channel(mart or marts.completeness_breakdown(silver(spark, data_dir)))
 
 
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from freightlens.operators import audit, defects
-from freightlens.plans import bookings, model
+from freightlens.plans import bookings, model, reports, serving
 from freightlens.session import work_dir
 from freightlens.sources import export
 
@@ -51,3 +53,18 @@ def test_a_failing_classifier_fails_the_job(spark):
 
     with pytest.raises(Exception, match="no answer"):
         defects.classify_texts(spark.createDataFrame([("x",)], "defect_reason string"), broken).collect()
+
+
+def test_a_refresh_replaces_the_marts_under_their_names(spark, sf0001, odd):
+    bookings.refresh_marts(spark, odd)
+    bookings.refresh_marts(spark, sf0001)
+    mart = bookings.stored_mart(spark, "booking_velocity")
+    from_mart, built = reports.velocity_mix(spark, sf0001, mart), reports.velocity_mix(spark, sf0001)
+    assert from_mart.collect() == built.collect()
+    assert not any("booking_records" in f for f in from_mart.inputFiles())
+
+
+def test_kpi_upsert_can_be_repeated(spark, sf0001):
+    now = datetime(2025, 3, 1, 12)
+    a, b = (serving.upsert_kpi_board(spark, sf0001, now) for _ in range(2))
+    assert a.exceptAll(b).count() == 0 and a.where(F.col("updated_at") == F.lit(now)).count() == 5
