@@ -118,8 +118,9 @@ def parse_answer(response: Column) -> Column:
     An object under ``result`` is read in place of the top level. NULL, text
     that isn't one complete JSON object, and fields that are missing or not strings give NULL.
     """
-    # The variant parser turns away cut-off text, the line check text after the object.
-    answer = F.try_parse_json(F.when(F.trim(response).rlike(r"(?s)^\{.*\}$"), response))
+    # The parser ignores what follows a value. Read as the only item of a list, an object with text or another object after it fails.
+    items = F.try_parse_json(F.when(F.trim(response).rlike(r"(?s)^\{.*\}$"), F.concat(F.lit("["), response, F.lit("]"))))
+    answer = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
     inner = F.try_variant_get(answer, "$.result", "variant")
     source = F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(answer)
 

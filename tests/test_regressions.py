@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.operators import audit, defects
+from freightlens.operators import audit, defects, models
 from freightlens.plans import bookings, model, reports, serving
 from freightlens.session import work_dir
 from freightlens.sources import export
@@ -42,6 +42,7 @@ def test_only_complete_objects_with_text_are_answers(spark):
     cases = {
         '{"category":"A"} hope this helps': None, '{"category":5}': None, '{"category":"cut': None, "[1]": None,
         '{"result":{"category":"I"},"category":"T"}': "I", '{"result":"{}","category":"T"}': "T",
+        '{"category":"A"}{"category":"B"}': None, '{"category":"A"}, {"category":"B"}': None, ' {"category":"S"}\n': "S",
     }
     answers = spark.createDataFrame([(k, k) for k in cases], "text string, answer string")
     assert {r.text: r.defect_category for r in defects.flatten_classification(answers, "answer").collect()} == cases
@@ -68,3 +69,11 @@ def test_kpi_upsert_can_be_repeated(spark, sf0001):
     now = datetime(2025, 3, 1, 12)
     a, b = (serving.upsert_kpi_board(spark, sf0001, now) for _ in range(2))
     assert a.exceptAll(b).count() == 0 and a.where(F.col("updated_at") == F.lit(now)).count() == 5
+
+
+def test_boosted_trees_rank_corrected_bookings_higher(spark, sf0001):
+    split = model.stratified_split(spark, sf0001).cache()
+    fitted = models.fit_boosted(split, rounds=5, step=0.3, depth=3)
+    scored = models.risk_probability(fitted, split.where("split = 'test'"))
+    mean = {r[0]: r.p for r in scored.groupBy(models.LABEL).agg(F.avg("probability").alias("p")).collect()}
+    assert 0 < mean[0] < mean[1] < 1
