@@ -28,8 +28,9 @@ def build_session(master: str | None = None, app: str = "freightlens", conf: dic
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session settings the jobs rely on: UTC timestamps."""
+    """Pin the session settings the jobs rely on: UTC timestamps, and Arrow batches of a few MB however long the rows are."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark
 
 
