@@ -49,9 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ids, their number and the text that they stand for."""
+    """Each document's ids, their number and the text that they stand for.
+
+    The ids are stored before they are decoded, so that a core runs one Python worker at a time, not two.
+    """
     tokenizer = bpe.read_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    encoded = write_table(bpe.encode(docs, tokenizer), work_dir(spark, "ids"))
+    decoded = bpe.decode(encoded, tokenizer)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -186,11 +186,12 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     space, as the tokenizer does, special tokens included. No ids give an empty text.
     """
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    definition = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    vocabulary = load_tokenizer(tokenizer).get_vocab(with_added_tokens=True)
+    # The tasks need the pieces alone; they are as many as the vocabulary has, whatever the corpus.
+    sent = encoded.sparkSession.sparkContext.broadcast(sorted(vocabulary, key=vocabulary.get))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_tokenizer(definition.value).get_vocab(with_added_tokens=True)
-        pieces = pa.array(sorted(vocabulary, key=vocabulary.get), pa.string())
+        pieces = pa.array(sent.value, pa.string())
         for rows, data, offsets in text_slices(batches, "ids"):
             ends = pa.array(offsets // 4, pa.int32())
             found = pa.ListArray.from_arrays(ends, pieces.take(pa.array(data.view("<u4"))))
