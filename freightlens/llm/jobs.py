@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, decontaminate, kdtree, language_model, quality_network, quality_rules, repeats, simhash, simple8b, warc
+from freightlens.llm import (
+    bpe,
+    byte_bpe,
+    decontaminate,
+    kdtree,
+    language_model,
+    quality_network,
+    quality_rules,
+    repeats,
+    resampling,
+    simhash,
+    simple8b,
+    warc,
+)
 from freightlens.session import work_dir
 from freightlens.sources.tables import read_table
 
@@ -81,3 +94,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a model of the training documents, and under plain word counts."""
     return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and return the size of the ids and digests of both."""
+    ranks = byte_bpe.read_ranks()
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def resemble_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, likelier the more they resemble the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -57,9 +57,9 @@ def runs(mark: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word."""
-    start, end = runs(~SPACE[data], offsets)
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word, which the bytes marked in ``space`` part."""
+    start, end = runs(~space[data], offsets)
     return start, end, rows_of(start, offsets)
 
 
@@ -107,10 +107,12 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def joined_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def joined_words(
+    data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The text with A-Z in lower case and one space after each word, with each word's start, end and row there."""
-    ink = ~SPACE[data]
-    start, end, row = words(data, offsets)
+    ink = ~space[data]
+    start, end, row = words(data, offsets, space)
     lengths = end - start
     new_start = np.cumsum(lengths + 1) - lengths - 1
     out = np.full(int(lengths.sum()) + len(start), 0x20, np.uint8)
