@@ -16,7 +16,7 @@ from freightlens.plans import audits, bookings, defects, exports, model, reports
 from freightlens.session import build_session
 
 _MODULES = (bookings, reports, audits, serving, defects, model, exports)
-_HELPERS = {"booking_records", "silver", "keyed_silver", "write_silver", "stored_split", "train_logistic"}
+_HELPERS = {"booking_records", "silver", "keyed_silver", "write_silver", "stored_split", "train_logistic", "stored_mart", "published_mart", "published_model"}
 
 
 def jobs() -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -119,7 +120,9 @@ def parse_answer(response: Column) -> Column:
     that isn't one complete JSON object, and fields that are missing or not strings give NULL.
     """
     # The parser ignores what follows a value. Read as the only item of a list, an object with text or another object after it fails.
-    items = F.try_parse_json(F.when(F.trim(response).rlike(r"(?s)^\{.*\}$"), F.concat(F.lit("["), response, F.lit("]"))))
+    # JSON allows spaces, tabs and line breaks around it.
+    is_object = response.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z")
+    items = F.try_parse_json(F.when(is_object, F.concat(F.lit("["), response, F.lit("]"))))
     answer = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
     inner = F.try_variant_get(answer, "$.result", "variant")
     source = F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(answer)
@@ -239,3 +242,15 @@ def defect_category_drift(flat: DataFrame, channels: DataFrame) -> DataFrame:
         half_up_quotient(F.col("n"), F.col("total"), 4).alias("share"),
         change.alias("change"),
     )
+
+
+def correction_worklist(current: DataFrame, flat: DataFrame, now: datetime) -> DataFrame:
+    """Current bookings that failed, aren't cancelled and depart after ``now``, soonest first, with the latest usable answer.
+
+    ``flat`` holds parsed answers; those without a category don't count.
+    """
+    failed = current.where((F.col("departure_ts") > F.lit(now)) & ~F.col("first_time_right") & ~F.coalesce("cancelled", F.lit(False)))
+    newest = F.max(F.struct("requested_at", "answer_id", "defect_category", "remediation"))
+    answers = flat.where(F.col("defect_category").isNotNull()).groupBy("booking_id").agg(newest.alias("a"))
+    columns = ["booking_id", "customer_id", "channel", "lane", "departure_ts", "defect_reason"]
+    return failed.join(answers, "booking_id", "left").select(*columns, "a.defect_category", "a.remediation").orderBy("departure_ts", "booking_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import half_up_quotient
+from freightlens.functions.running import running_totals
 
 # Score-range buckets used to split the running sums across tasks: fine enough that a
 # bucket holds few distinct scores even when scores crowd into a narrow range.
@@ -63,6 +64,21 @@ def ranking_metrics(scored: DataFrame, score: str = "probability", label: str =
     )
 
 
+def auc_by(scored: DataFrame, key: str, folder: str, score: str = "probability", label: str = "needs_correction") -> DataFrame:
+    """Rows, positives and the ROC area of each group of scored rows; the area is NULL where a group holds one class only.
+
+    The running counts are stored in ``folder``.
+    """
+    positive = F.count_if(F.col(label) == 1)
+    each = scored.groupBy(key, score).agg(F.count("*").alias("n"), positive.alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    counted = running_totals(each, [key], score, "neg", folder)
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    won = F.sum(F.col("pos") * (F.col("running") - F.col("neg") * 0.5))
+    return counted.groupBy(key).agg(
+        F.sum("n").alias("rows"), F.sum("pos").alias("positives"), F.try_divide(won, pairs).alias("auc")
+    )
+
+
 def confusion_matrix(scored: DataFrame, predicted: str = "predicted", label: str = "needs_correction") -> DataFrame:
     """One row: test_rows and tn, fp, fn, tp; empty cells are 0."""
     p, y = F.col(predicted) == 1, F.col(label) == 1

@@ -68,3 +68,27 @@ def expectation_report(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame
         F.col("r.passed").cast("bigint").alias("passed"),
         (F.col("__rows") - F.col("r.passed")).cast("bigint").alias("failed"),
     )
+
+
+def intake_rules(known_hubs: Column) -> list[Expectation]:
+    """The rules of :func:`booking_rules`, and those on agreed codes, which are compared exactly."""
+    return [
+        *booking_rules(),
+        Expectation("known_mode", F.col("mode").isin("AIR", "OCEAN", "ROAD"), "quarantine"),
+        Expectation("known_channel", F.col("channel").isin("API", "EDI", "PORTAL", "EMAIL", "FAX_OCR"), "quarantine"),
+        Expectation("known_customer_type", F.col("customer_type").isin("SPARE_PARTS", "SAMPLES", "PRODUCTION", "HEALTHCARE"), "quarantine"),
+        Expectation("known_hubs", known_hubs, "quarantine"),
+    ]
+
+
+def judge_records(records: DataFrame, hubs: DataFrame) -> DataFrame:
+    """All landed records with ``failed_rules``, the names of the intake rules they break, in order; none gives an empty list."""
+    known = hubs.select("hub").distinct()
+    marked = records
+    for end in ("origin", "destination"):
+        side = known.select(F.col("hub").alias(f"{end}_hub"), F.lit(True).alias(f"__{end}"))
+        marked = marked.join(side, f"{end}_hub", "left")
+    broken = [
+        F.when(~F.coalesce(rule.predicate, F.lit(False)), rule.name) for rule in intake_rules(F.col("__origin") & F.col("__destination"))
+    ]
+    return marked.select(*records.columns, F.array_compact(F.array(*broken)).alias("failed_rules"))

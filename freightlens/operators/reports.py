@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from freightlens.functions.exact import half_up_quotient
 from freightlens.functions.measures import aggregate, count_rows, maximum, mean, minimum, rate, total
@@ -107,6 +108,22 @@ def mart_report(mart: DataFrame, columns: list[str] | None = None, order: list[s
     return selected.orderBy(*keys) if keys else selected
 
 
+def report_cells(mart: DataFrame, name: str) -> DataFrame:
+    """A mart's ordered report with a row for each number: ``report``, ``position``, ``label``, ``measure``, ``value``.
+
+    ``label`` is the row's channel or month. Reports are small, so one task numbers their rows.
+    """
+    order = MART_REPORT_ORDER[name]
+    keys = [F.desc_nulls_last(o[1:]) if o.startswith("-") else F.asc_nulls_first(o) for o in order]
+    label = F.date_format("booking_month", "yyyy-MM-dd") if "booking_month" in mart.columns else F.col("channel")
+    numbers = [f.name for f in mart.schema.fields if isinstance(f.dataType, NumericType)]
+    placed = mart.select(
+        F.lit(name).alias("report"), F.row_number().over(Window.orderBy(*keys)).alias("position"), label.alias("label"),
+        *[F.col(c).cast("double").alias(c) for c in numbers],
+    )
+    return placed.unpivot(["report", "position", "label"], numbers, "measure", "value")
+
+
 def lead_time_by_mode(silver: DataFrame) -> DataFrame:
     """Exact (unrounded) mean lead time per mode; NULL modes and lead times are left out."""
     known = silver.filter(F.col("mode").isNotNull() & F.col("lead_time_days").isNotNull())

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import clean, expectations, marts
+from freightlens.operators import clean, expectations, history, marts, reports
 from freightlens.session import shared_dir, work_dir
-from freightlens.sources import publish
-from freightlens.sources.tables import read_table, write_table
+from freightlens.sources import publish, registry
+from freightlens.sources.tables import read_table, table_path, write_table
 
 
 def booking_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +107,11 @@ def refresh_marts(spark: SparkSession, data_dir: str, silver_table: str = "silve
     """Rebuild silver once, then all six marts from it; report each table's row count.
 
     Silver becomes the table ``silver_table``, and each mart one of its own name in the database ``gold``
-    (read it with :func:`stored_mart`). A refresh replaces the tables' previous versions.
+    (read it with :func:`stored_mart`). A refresh replaces the tables' previous versions. The marts are also
+    registered in the shared folder, where later sessions find them (see :func:`published_mart`).
     """
     root = f"{shared_dir(spark)}/freightlens/published"
+    read_from = registry.files_state(spark, table_path(data_dir, "booking_records"))
     records = booking_records(spark, data_dir)
     write_table(expectations.expectation_report(records, expectations.booking_rules()), work_dir(spark, "expectations"))
     version = publish.publish_table(
@@ -119,14 +121,16 @@ def refresh_marts(spark: SparkSession, data_dir: str, silver_table: str = "silve
     tables = {"bookings_clean": stored}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {gold}")
 
-    def store(name: str) -> DataFrame:
+    def store(name: str) -> str:
         build = marts.MART_BUILDERS[name]
-        return spark.read.parquet(publish.publish_table(build(stored), f"{gold}.{name}", f"{root}/{name}", build.__doc__.splitlines()[0]))
+        return publish.publish_table(build(stored), f"{gold}.{name}", f"{root}/{name}", build.__doc__.splitlines()[0])
 
     # The six marts are independent jobs over the stored silver; submitting them
     # together lets the scheduler overlap their scans and small final stages.
     with ThreadPoolExecutor(max_workers=len(marts.MART_BUILDERS)) as pool:
-        tables |= zip(marts.MART_BUILDERS, pool.map(store, marts.MART_BUILDERS))
+        folders = dict(zip(marts.MART_BUILDERS, pool.map(store, marts.MART_BUILDERS)))
+    registry.register(spark, _registry(spark, data_dir), folders, read_from)
+    tables |= {name: spark.read.parquet(folder) for name, folder in folders.items()}
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"))
         for name, df in tables.items()
@@ -137,3 +141,42 @@ def refresh_marts(spark: SparkSession, data_dir: str, silver_table: str = "silve
 def stored_mart(spark: SparkSession, name: str, gold: str = "gold") -> DataFrame:
     """A mart as the last :func:`refresh_marts` left it."""
     return spark.table(f"{gold}.{name}")
+
+
+def _registry(spark: SparkSession, data_dir: str) -> str:
+    """Where the marts of one folder of tables are registered."""
+    return registry.registry_of(f"{shared_dir(spark)}/freightlens/marts", data_dir)
+
+
+def published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A published mart of these tables, whichever session made it. All marts are refreshed first if there are none, or the landed files have changed."""
+    state = registry.files_state(spark, table_path(data_dir, "booking_records"))
+    found = registry.find(spark, _registry(spark, data_dir), state)
+    if found is None:
+        refresh_marts(spark, data_dir)
+        found = registry.find(spark, _registry(spark, data_dir))
+    return spark.read.parquet(found[name])
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all six marts, then read the three ordered quality tables of the dashboards from them: a row for each number shown."""
+    refresh_marts(spark, data_dir)
+    shown = [reports.report_cells(published_mart(spark, data_dir, name), name) for name in reports.MART_REPORT_ORDER]
+    return reduce(DataFrame.unionByName, shown)
+
+
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every booking with the time in which it was valid, stored as a table."""
+    return write_table(history.booking_history(booking_records(spark, data_dir)), f"{work_dir(spark, 'history')}/booking_history")
+
+
+def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part the landed records by the intake rules: broken ones go to ``quarantine``, the others to ``accepted``.
+
+    Every record is judged once. Returns the broken ones with the rules that they break.
+    """
+    folder = work_dir(spark, "intake")
+    judged = write_table(expectations.judge_records(booking_records(spark, data_dir), read_table(spark, data_dir, "hubs")), f"{folder}/judged")
+    write_table(judged.where(F.size("failed_rules") == 0).drop("failed_rules"), f"{folder}/accepted")
+    quarantined = write_table(judged.where(F.size("failed_rules") > 0), f"{folder}/quarantine")
+    return quarantined.select("booking_id", "source_file", "landed_at", "failed_rules")

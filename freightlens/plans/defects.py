@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators import current, defects
 from freightlens.plans.bookings import booking_records, silver
@@ -56,3 +59,10 @@ def defect_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
     channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
     return defects.defect_category_drift(flat, channels)
+
+
+def correction_worklist(spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 12, 12, tzinfo=UTC)) -> DataFrame:
+    """Failed bookings that can still be corrected before they depart, as known at ``now``; later landings and answers don't count."""
+    landed = booking_records(spark, data_dir).where(F.col("landed_at") <= F.lit(now))
+    answers = read_table(spark, data_dir, "defect_answers").where(F.col("requested_at") <= F.lit(now))
+    return defects.correction_worklist(current.current_bookings(landed), defects.flatten_defect_answers(answers), now)

@@ -1,30 +1,32 @@
 """Jobs answering KPI, dashboard and drill-down questions over silver bookings and the marts.
 
-Jobs with a ``mart`` argument read that stored mart (see :func:`freightlens.plans.bookings.stored_mart`);
-without it they build the mart from the landed records.
+Jobs with a ``mart`` argument read that mart; without it they read the published one
+(see :func:`freightlens.plans.bookings.published_mart`), not the landed records.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import drilldown, marts, reports
-from freightlens.plans.bookings import silver
+from freightlens.operators import drilldown, forecast, reports
+from freightlens.plans.bookings import published_mart, silver
 
 
 def velocity_mix(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Bookings per lead-time bucket, summed from the weekly velocity mart."""
-    return reports.velocity_mix(mart or marts.booking_velocity(silver(spark, data_dir)))
+    return reports.velocity_mix(mart or published_mart(spark, data_dir, "booking_velocity"))
 
 
 def monthly_volume_by_mode(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Bookings per month and mode, rolled up from the daily volume mart."""
-    return reports.monthly_volume_by_mode(mart or marts.volume_daily_by_mode(silver(spark, data_dir)))
+    return reports.monthly_volume_by_mode(mart or published_mart(spark, data_dir, "volume_daily_by_mode"))
 
 
 def utilization_by_mode(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Unweighted means of the daily volume mart's stored utilization and lead time, per mode."""
-    return reports.utilization_by_mode(mart or marts.volume_daily_by_mode(silver(spark, data_dir)))
+    return reports.utilization_by_mode(mart or published_mart(spark, data_dir, "volume_daily_by_mode"))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +61,17 @@ def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_lane_modes(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """The 15 busiest lane and mode combinations."""
-    return reports.top_lane_modes(mart or marts.lane_concentration(silver(spark, data_dir)))
+    return reports.top_lane_modes(mart or published_mart(spark, data_dir, "lane_concentration"))
 
 
 def top_lanes(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """The 12 busiest lanes across modes."""
-    return reports.top_lanes(mart or marts.lane_concentration(silver(spark, data_dir)))
+    return reports.top_lanes(mart or published_mart(spark, data_dir, "lane_concentration"))
 
 
 def monthly_series(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Electronic share and no-show rate by month, from the monthly quality mart."""
-    return reports.monthly_series(mart or marts.quality_monthly_trend(silver(spark, data_dir)))
+    return reports.monthly_series(mart or published_mart(spark, data_dir, "quality_monthly_trend"))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_defect_by_channel(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Per channel, the completeness defect with the highest rate."""
-    return reports.top_defect_by_channel(mart or marts.completeness_breakdown(silver(spark, data_dir)))
+    return reports.top_defect_by_channel(mart or published_mart(spark, data_dir, "completeness_breakdown"))
 
 
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +127,8 @@ def lane_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer months with bookings under half the customer's trailing three-month mean."""
     return drilldown.customer_volume_drops(silver(spark, data_dir))
+
+
+def forecast_daily_volume(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 5, 27)) -> DataFrame:
+    """Expected bookings per mode on each of the 28 days after ``cutoff``, from bookings up to it, beside what came in."""
+    return forecast.forecast_volume(forecast.daily_counts(silver(spark, data_dir)), cutoff)

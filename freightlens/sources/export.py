@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 
 from freightlens.functions.timestamps import LANDING_TS_OUTPUT, parse_landing_ts
 from freightlens.schema import LANDING_COLUMNS, LANDING_SCHEMA
+from freightlens.streaming.versions import file_system
 
 
 def landing_format(silver: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str |
     time can still be split across shards, and ``tiebreak`` (a column unique
     per record, not written) a third, so even identical copies can be.
     Shard sizes follow Spark's sampled range bounds and are only roughly
-    equal.
+    equal. A shard without rows is an empty file.
     """
     order = [F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last()]
     if tiebreak is not None:
@@ -34,18 +35,23 @@ def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str |
     unknown = silver.where(F.col("booking_ts").isNull()).withColumn("__shard", F.lit(shards - 1))
     ranged = known.unionByName(unknown).repartitionById(shards, F.col("__shard")).sortWithinPartitions(*order)
     landing_format(ranged).write.mode("errorifexists").json(path)
+    # The writer makes no file for a shard without rows.
+    fs, folder = file_system(silver.sparkSession, path)
+    written = {status.getPath().getName()[:10] for status in fs.listStatus(folder)}
+    for name in {f"part-{i:05d}" for i in range(shards)} - written:
+        fs.create(folder.suffix(f"/{name}.json")).close()
 
 
-def shard_summary(spark, path: str) -> DataFrame:
-    """Per written shard: rows and the least and greatest booking time, read back from the files."""
-    shards = spark.read.schema(LANDING_SCHEMA).json(path)
+def shard_summary(spark, path: str, shards: int = 8) -> DataFrame:
+    """Per written shard: rows (0 for an empty one) and the least and greatest booking time, read back from the files."""
+    written = spark.read.schema(LANDING_SCHEMA).json(path)
     shard = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int")
     ts = parse_landing_ts("booking_ts")
-    return (
-        shards.groupBy(shard.alias("shard"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.min(ts).alias("min_booking_ts"), F.max(ts).alias("max_booking_ts"))
-        .orderBy("shard")
+    found = written.groupBy(shard.alias("shard")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(ts).alias("min_booking_ts"), F.max(ts).alias("max_booking_ts")
     )
+    every = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
+    return every.join(found, "shard", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long"))).orderBy("shard")
 
 
 def preview_schema() -> StructType:
@@ -72,7 +78,7 @@ def export_preview(silver: DataFrame, path: str, n: int = 200) -> DataFrame:
 
     The preview is bounded by ``n``, so gathering it into one file is safe.
     An empty text is written quoted (``""``) and NULL as nothing, and
-    padding is kept, so texts read back exactly as they were.
+    padding and line breaks are kept, so texts read back exactly as they were.
     """
     preview = earliest_bookings(silver, n)
     (
@@ -82,12 +88,15 @@ def export_preview(silver: DataFrame, path: str, n: int = 200) -> DataFrame:
         .option("timestampFormat", LANDING_TS_OUTPUT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
     return (
         silver.sparkSession.read.schema(preview_schema())
         .option("header", True)
         .option("nullValue", None)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("timestampFormat", LANDING_TS_OUTPUT)
         .csv(path)
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -21,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the committed versions under ``root``, ascending."""
-    fs, path = _fs(spark, root)
+    fs, path = file_system(spark, root)
     if not fs.exists(path):
         return []
     ids = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime
 
 import pytest
@@ -38,11 +39,27 @@ def test_bookings_without_a_time_go_to_the_last_shard(spark, sf0001):
     assert missing == {7: silver.where("booking_ts is null").count()}
 
 
+def test_shards_without_rows_are_empty_files(spark, sf0001):
+    path = work_dir(spark, "few")
+    export.export_shards(bookings.silver(spark, sf0001).where("booking_ts IS NOT NULL").limit(1), path)
+    assert [(r.shard, r.rows, r.min_booking_ts is None) for r in export.shard_summary(spark, path).collect()].count((0, 1, False)) == 1
+    assert len(glob.glob(f"{path}/part-0000?*")) == 8 == export.shard_summary(spark, path).count()
+
+
+def test_texts_with_line_breaks_and_quotes_stay_whole_in_the_preview(spark, sf0001):
+    # Made-up defect texts.
+    text = F.lit('first line\n"quoted", then\r\nanother \\ "" end')
+    silver = bookings.silver(spark, sf0001).withColumn("defect_reason", text)
+    back = export.export_preview(silver, work_dir(spark, "preview"), 5)
+    assert [r.defect_reason for r in back.collect()] == [silver.first().defect_reason] * 5
+
+
 def test_only_complete_objects_with_text_are_answers(spark):
     cases = {
         '{"category":"A"} hope this helps': None, '{"category":5}': None, '{"category":"cut': None, "[1]": None,
         '{"result":{"category":"I"},"category":"T"}': "I", '{"result":"{}","category":"T"}': "T",
         '{"category":"A"}{"category":"B"}': None, '{"category":"A"}, {"category":"B"}': None, ' {"category":"S"}\n': "S",
+        '\n\t{"category":"L"}\r\n\n': "L", '\u00a0{"category":"N"}': None,
     }
     answers = spark.createDataFrame([(k, k) for k in cases], "text string, answer string")
     assert {r.text: r.defect_category for r in defects.flatten_classification(answers, "answer").collect()} == cases
