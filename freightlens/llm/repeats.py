@@ -3,10 +3,10 @@
 A window is a run of ``length`` bytes. Each is named by its anchor: the gram of
 :data:`GRAM` bytes in it whose hash is smallest. Equal windows have equal
 anchors at equal places, so neighbouring windows with one anchor form a segment,
-and only segments whose anchors occur twice can hold a repeat. Where all texts
-around an anchor agree, its first segment settles the others; where they
-differ, each of their windows is compared. Texts travel in compressed chunks,
-hashes in one array for each chunk and shard.
+and only segments whose anchors occur twice can hold a repeat. Of segments with one text the
+first settles the others. Where texts around an anchor differ, they are dealt out by anchor, and
+each part sorts all their suffixes: windows are equal where neighbours have ``length`` bytes in common.
+Texts travel in compressed chunks, hashes in one array for each chunk and shard.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.bpe import binary_column
+from freightlens.llm.suffixes import Grower, SuffixSorter, scratch
 from freightlens.llm.text import mix, prefix_hash, rows_of, runs, span_hash, text_slices
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
 GRAM = 24
 CHUNKS_PER_SHARD = 16
+# Text whose suffixes a task sorts, about 20 times as much memory; one anchor's texts stay together and may be more.
+PART_BYTES = 4 << 20
 _PLACE_BITS = np.uint64(34)
 
 
@@ -136,40 +139,58 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ..
     by_chunk = states.groupBy("chunk").agg(F.collect_list(F.struct("shard", "states")).alias("states"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Marks of repeated segments (shard -1), and the windows that are still to be compared."""
+        """Marks of repeated segments (without an anchor), and the texts of those that are still to be compared."""
+        names = ["chunk", "anchor", "doc", "place", "body"]
         for batch in batches:
             for i in range(len(batch)):
                 chunk, docs, offsets, data = unpack(batch.slice(i, 1))
                 prefix = prefix_hash(data)
                 first, last, anchor = segments(data, offsets, prefix, length)
-                shard = (span_hash(prefix, anchor, anchor + GRAM) >> np.uint64(32)).astype(np.int64) % shards
+                gram = span_hash(prefix, anchor, anchor + GRAM)
+                shard = (gram >> np.uint64(32)).astype(np.int64) % shards
                 state = np.zeros(len(first), np.uint8)
                 found = sorted(batch.column("states")[i].as_py() or [], key=lambda s: s["shard"])
                 state[np.argsort(shard, kind="stable")] = np.frombuffer(b"".join(s["states"] for s in found), np.uint8)
-                whole, open_ = state == 2, state == 1
+                whole, open_ = state == 2, np.flatnonzero(state == 1)
                 marks = np.stack([first[whole], last[whole] + length], axis=1).astype(np.uint32)
-                empty = pa.array([b""], pa.binary())
-                names = ["shard", "chunk", "c0", "c1", "c2"]
-                yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([chunk]), pa.array([marks.tobytes()]), empty, empty], names)
-                size = (last - first + 1)[open_]
-                window = np.repeat(first[open_] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                name = span_hash(prefix, window, window + length)
-                yield send((name >> np.uint64(32)).astype(np.int64) % shards, shards, chunk, [name, docs[rows_of(window, offsets)], window.astype(np.uint32)])
-
-    def later(rows: pa.Table) -> pa.Table:
-        """Marks of the windows that occur earlier."""
-        chunks, size, (name, doc, place) = gather(rows, ["u8", "i8", "u4"])
-        order = np.lexsort((place, np.repeat(chunks, size), doc, name))
-        again = np.zeros(len(name), bool)
-        again[order[1:]] = name[order][1:] == name[order][:-1]
-        counts = np.add.reduceat(again, np.cumsum(size) - size, dtype=np.int64) if len(size) else size
-        marks = np.stack([place[again], place[again] + np.uint32(length)], axis=1)
-        return pa.table({"chunk": chunks, "marks": binary_column(marks, np.append(0, np.cumsum(counts)) * 8)})
-
-    compared = packed.drop("carried").join(by_chunk, "chunk", "left").mapInArrow(compare, "shard int, chunk long, c0 binary, c1 binary, c2 binary")
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), *(pa.nulls(1, pa.int64()) for _ in range(3)), pa.array([marks.tobytes()])], names)
+                first, size = first[open_], last[open_] + length - first[open_]
+                ends = np.append(0, np.cumsum(size))
+                body = binary_column(data[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)], ends)
+                columns = np.full(len(open_), chunk), gram[open_].view(np.int64), docs[rows_of(first, offsets)], first
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), body], names)
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Marks of the windows that occur earlier, among all texts of a part."""
+        sorter, fields = SuffixSorter(length), [Grower(np.int64) for _ in range(4)]
+        for rows, data, offsets in text_slices(batches, "body"):
+            starts = sorter.size + np.arange(len(rows)) + offsets[:-1]
+            for field, values in zip(fields, (starts, *(rows.column(c).to_numpy() for c in ("doc", "chunk", "place")))):
+                field.add(values)
+            sorter.add(data, offsets[1:])
+        starts, doc, chunk, place = (field.array() for field in fields)
+        again = scratch(sorter.size, bool)
+        for suffix, common in sorter.buckets():
+            same = common >= length
+            equal = np.flatnonzero(same | np.append(same[1:], False))
+            suffix, group = suffix[equal], np.cumsum(~same[equal])
+            text = np.searchsorted(starts, suffix, "right") - 1
+            order = np.lexsort((place[text] + suffix - starts[text], chunk[text], doc[text], group))
+            again[suffix[order[1:][group[order][1:] == group[order][:-1]]]] = True
+        first, end = runs(again, np.zeros(1, np.int64))
+        text = np.searchsorted(starts, first, "right") - 1
+        order = np.argsort(chunk[text], kind="stable")
+        move, text = (place[text] - starts[text])[order], text[order]
+        marks = np.stack([first[order] + move, end[order] - 1 + length + move], axis=1).astype(np.uint32)
+        chunks, begin = np.unique(chunk[text], return_index=True)
+        yield pa.RecordBatch.from_arrays([pa.array(chunks), binary_column(marks, np.append(begin, len(marks)) * 8)], ["chunk", "marks"])
+
+    compared = packed.drop("carried").join(by_chunk, "chunk", "left").mapInArrow(compare, "chunk long, anchor long, doc long, place long, body binary")
     compared = write_table(compared, f"{folder}/compared")
-    marks = compared.where("shard < 0").select("chunk", F.col("c0").alias("marks"))
-    marks = marks.union(compared.where("shard >= 0").groupBy("shard").applyInArrow(later, "chunk long, marks binary"))
+    marks = compared.where("anchor IS NULL").select("chunk", F.col("body").alias("marks"))
+    texts = compared.where("anchor IS NOT NULL")
+    parts = (texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PART_BYTES + 1
+    marks = marks.union(texts.repartition(parts, "anchor").mapInArrow(later, "chunk long, marks binary"))
     marks = marks.groupBy("chunk").agg(F.collect_list("marks").alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
