@@ -56,9 +56,41 @@ def test_benchmark_passages_are_found_despite_typing_errors(spark, documents, em
     typo = passage[:50] + "#" + passage[51:120] + passage[122:]
     leaks = [(1, f"{prose(1, 50)}\n{passage} {prose(2, 9)}"), (2, prose(3, 30) + " " + typo), (3, passage[:60] + prose(4, 90)), (4, None)]
     docs = spark.createDataFrame(leaks, "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, ""), (10, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, ""), (10, "shorter")], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r.edits) for r in decontaminate.find_passages(docs, benchmark).collect()}
     assert found == {1: (7, 0), 2: (7, 3)}
     assert decontaminate.find_passages(documents, benchmark).count() == 0
     assert decontaminate.find_passages(empty, benchmark).count() == 0
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits that turn the passage into the piece of the text that is nearest, from a full table."""
+    cost = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage):
+        new = [i + 1]
+        for j, other in enumerate(text):
+            new.append(min(cost[j] + (letter != other), cost[j + 1] + 1, new[j] + 1))
+        cost = new
+    return min(cost)
+
+
+def test_leaks_equal_a_search_of_every_passage(spark):
+    dots, passages = "." * 60, {i: prose(900 + i, 12) for i in range(12)}
+    passages |= {20: "xy twelve 12", 21: "abc", 22: "." * 200, 23: f"name {dots} date {dots} sign here today", 24: passages[0], 25: prose(950, 3_000)}
+    lower = lambda t: " ".join(re.sub("[A-Z]", lambda m: m[0].lower(), t).split())
+    texts = [f"{prose(70 + i, 9)} {p[:40]}{p[41 + i % 3:]} {prose(80 + i, 5)}" for i, p in passages.items() if i < 12]
+    texts += ["an xy Twelve 12 here", "taxy twelve 12", "abc", "cab abcd", "abc abc", "." * 40_000, "a " + "." * 200 + " b", f"x {passages[23]} y", f"name {dots}. date {dots} sign her today"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, f"so {passages[3]} {passages[25]}", None, "", texts[0]])], "doc_id long, text string")
+    found = decontaminate.find_passages(docs.coalesce(1), spark.createDataFrame(list(passages.items()), "item_id long, text string"))
+    expected = set()
+    for i, text in enumerate([*texts, "", None, "", texts[0]]):
+        for k, p in passages.items():
+            a, b = lower(p), lower(text or "")
+            whole = f" {a} " in f" {b} "
+            if whole or (k < 20 or k == 24) and len(b) < 10_000 and fewest_edits(a, b) <= max(min(int(len(a.encode()) * 0.07), len(a.encode()) // 9 - 1), 0):
+                expected.add((i, k))
+            if k == 23 and not whole and b.startswith("name") and fewest_edits(a, b) <= int(len(a) * 0.07):
+                expected.add((i, k))
+    long = len(texts)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected | {(long, 3), (long, 25)}
