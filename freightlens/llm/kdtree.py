@@ -1,5 +1,7 @@
 """Shards of nearly equal size, alike in their metadata: leaves of a k-d tree over weighted medians.
 
+Equal texts count as one item with the size of all, so they share a shard.
+
 Every node is cut along its widest dimension, where half of its bytes lie on
 either side. A whole level is cut together: the bytes of each node are summed
 in a few thousand ranges of the dimension, the range that holds the median is
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
-# A place in a dimension has 20 bits of the value and, to split ties, 32 of hashes: equal texts first, then rows.
+# A place in a dimension has 20 bits of the value and, to split ties, 32 of the text's hash.
 VALUE_BITS, TIE_BITS = 20, 32
 STEP_BITS = 13
 SLOT_ROWS = 20_000
@@ -56,26 +58,29 @@ def shard_documents(
     ``dimensions`` are metadata values from 0 to 1 (NULL counts as 0). A row's
     ``size`` is the UTF-8 length of its text plus 1. Nodes are halved until
     there are ``shards`` leaves (a power of two), or until leaves hold about
-    ``target_bytes``. Shards differ by little more than one row. ``slot``
-    numbers a shard's rows from 0 without gaps. Ties in all dimensions are
-    split by hashes, where equal texts stay side by side; an empty table gives no rows.
+    ``target_bytes``. ``slot``
+    numbers a shard's rows from 0 without gaps. Rows with equal texts stay together, NULL counting as
+    empty, whatever their metadata: the least of each group decides. So shards differ by the size of such
+    a group at most, or little more. An empty table gives no rows.
     """
     folder = work_dir(documents.sparkSession, "shards")
     body = F.coalesce(F.col(text), F.lit(""))
-    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64(body), 44), 12) + F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(1)), 52)
+    key = F.xxhash64(body)
     rows = documents.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body.cast("binary")).alias("text_crc32"),
-        places([F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions], tie).alias("places"), F.lit(0).cast("long").alias("node"),
+        key.alias("text_key"), places([F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions], F.shiftrightunsigned(key, 32)).alias("places"),
     )
     rows = write_table(rows, f"{folder}/rows")
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     levels = (shards - 1).bit_length() if shards else max(0, -(-total // target_bytes) - 1).bit_length()
+    texts = rows.groupBy("text_key").agg(F.sum("size").alias("size"), F.min("places").alias("places"))
+    texts = write_table(texts.withColumn("node", F.lit(0).cast("long")), f"{folder}/texts")
     for level in range(levels if n else 0):
-        cuts = cut_nodes(rows, f"{folder}/level-{level}")
-        upper = F.element_at("places", F.col("dim") + 1) >= F.col("cut")
-        rows = rows.join(F.broadcast(cuts), "node").select(
-            "doc_id", "size", "text_crc32", "places", (F.col("node") * 2 + upper.cast("long")).alias("node")
-        )
+        cuts = cut_nodes(texts, f"{folder}/level-{level}")
+        upper = F.coalesce(F.element_at("places", F.col("dim") + 1) >= F.col("cut"), F.lit(False))
+        # A node whose texts have all gone to the other side has no cut.
+        texts = texts.join(F.broadcast(cuts), "node", "left").select("text_key", "size", "places", (F.col("node") * 2 + upper.cast("long")).alias("node"))
+    rows = rows.join(texts.select("text_key", "node"), "text_key")
     # Rows are numbered within hashed parts of a shard, and parts after one another.
     part = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(max(16, n // SLOT_ROWS)))
     placed = write_table(rows.select("doc_id", "size", "text_crc32", F.col("node").cast("int").alias("shard"), part.alias("part")), f"{folder}/placed")

@@ -75,7 +75,15 @@ def gather(rows: pa.Table, kinds: list[str]) -> tuple[np.ndarray, np.ndarray, li
     return rows.column("chunk").to_numpy(), size, columns
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ...] = (), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def whole_characters_of(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Marks of removed bytes, spread to all bytes of each UTF-8 character that loses one."""
+    start = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, start), np.diff(np.append(start, len(data)))) if len(data) else gone
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = 100, carry: tuple[str, ...] = (), whole_characters: bool = False, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Take out every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one; strings
@@ -84,7 +92,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ..
     ``n_removed`` and ``n_spans`` (maximal removed runs). NULL and empty texts
     keep nothing and lose nothing. ``doc_id`` is an integer; of rows with an equal one, or a
     NULL, which sorts first, one counts as earlier. Columns named in ``carry`` come along
-    in a struct ``carried``.
+    in a struct ``carried``. With ``whole_characters``, a character that loses a byte goes as a whole, so ``kept`` stays UTF-8.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "repeats")
@@ -201,6 +209,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: tuple[str, ..
                 spans = np.frombuffer(b"".join(batch.column("marks")[i].as_py() or []), np.uint32).reshape(-1, 2)
                 depth = np.bincount(spans[:, 0], minlength=len(data) + 1) - np.bincount(spans[:, 1], minlength=len(data) + 1)
                 gone = np.cumsum(depth)[: len(data)] > 0
+                if whole_characters:
+                    gone = whole_characters_of(gone, data)
                 removed = np.append(0, np.cumsum(gone))[offsets]
                 start, _ = runs(gone, offsets)
                 size, n = np.diff(offsets), len(offsets) - 1

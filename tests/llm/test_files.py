@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,12 +38,26 @@ def test_a_lost_segment_is_an_error(spark):
     assert gzip.decompress(gzip.compress(records[0])) == records[0]
 
 
-def test_shards_are_even_and_slots_have_no_gaps(documents, empty):
+def test_shards_are_even_and_slots_have_no_gaps(documents, texts, empty):
     size = F.log2(F.length("text") + 2) / 32
-    rows = kdtree.shard_documents(documents.where("doc_id <> 74"), [size, F.col("doc_id") / 100], shards=4).collect()
-    assert len(rows) == documents.count() - 1
-    total = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
-    assert max(total) - min(total) <= 2 * max(r["size"] for r in rows)
+    # Rows with equal texts differ in the second dimension.
+    rows = kdtree.shard_documents(documents, [size, F.col("doc_id") / 100], shards=4).collect()
+    assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode()) + 1 for i, t in texts.items()} and len(rows) == len(texts)
+    shard_of = {}
+    for r in rows:
+        assert r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode())
+        assert shard_of.setdefault(texts[r.doc_id] or "", r.shard) == r.shard
     for s in range(4):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
     assert kdtree.shard_documents(empty, [size], shards=4).count() == 0
+
+
+def test_shards_of_many_documents_have_nearly_equal_bytes(spark):
+    # 200 texts of up to 400 copies each, whose sources differ.
+    rows = spark.range(40_000).select("id", F.sqrt(F.col("id")).cast("int").alias("t"), (F.col("id") % 5 / 5).alias("source"))
+    rows = rows.withColumn("text", F.repeat(F.concat(F.lit("text "), "t"), (F.crc32(F.col("t").cast("string")) % 50).cast("int")))
+    placed = kdtree.shard_documents(rows, [F.length("text") / 1000, F.col("source")], shards=8, doc_id="id")
+    total = {r.shard: r.n for r in placed.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    group = placed.groupBy("text_crc32").agg(F.sum("size").alias("n"), F.count_distinct("shard").alias("shards")).agg(F.max("n"), F.max("shards")).first()
+    assert set(total) == set(range(8)) and group[1] == 1
+    assert max(total.values()) - min(total.values()) <= 2 * group[0]
