@@ -3,6 +3,9 @@
 Each stage takes what the one before kept and returns the columns of
 ``documents``; the last returns the ids. :func:`run` writes every stage's result to the shared
 folder and reads it back, so a lost executor costs one stage at most.
+
+A NULL text counts as empty, and NULLs in other columns pass. Rows with equal texts are near copies, of which
+the one with the smallest ``doc_id`` stays. An empty table gives an empty result. Columns beside ``doc_id`` and ``text`` are passed on until the last stage.
 """
 
 from __future__ import annotations
@@ -38,8 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that loses some of its bytes goes as a whole. Every document stays, if with an empty text.
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    found = repeats.remove_repeats(docs, carry=others)
-    found = found.withColumn("text", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    found = repeats.remove_repeats(docs, carry=others, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return found.select("doc_id", "text", "carried.*", F.length("text").cast("long").alias("n_chars")).select(*docs.columns)
 
 
