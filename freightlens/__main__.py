@@ -12,10 +12,10 @@ import argparse
 import inspect
 import sys
 
-from freightlens.plans import audits, bookings, defects, exports, model, reports, serving
+from freightlens.plans import audits, bookings, defects, desk, exports, model, reports, serving
 from freightlens.session import build_session
 
-_MODULES = (bookings, reports, audits, serving, defects, model, exports)
+_MODULES = (bookings, reports, audits, serving, defects, desk, model, exports)
 _HELPERS = {"booking_records", "silver", "keyed_silver", "write_silver", "stored_split", "train_logistic", "stored_mart", "published_mart", "published_model"}
 
 

@@ -146,10 +146,8 @@ def freight_unit_audit(silver: DataFrame) -> DataFrame:
 def enrich_hubs(silver: DataFrame, hubs: DataFrame) -> DataFrame:
     """Both hubs' countries from the hub table, and a check of the landed international flag.
 
-    The hub table is a small dimension, so it is
-    broadcast, so even a hub that carries a third of all bookings costs no
-    shuffle. (Above the check Spark plans an ordinary join, with adaptive
-    skew handling.)
+    Spark broadcasts the hub table while it is small, so even a hub that carries a
+    third of all bookings costs no shuffle.
     """
     countries = hubs.select("hub", "country")
     origin = countries.withColumnsRenamed({"hub": "__o_hub", "country": "hub_origin_country"})

@@ -254,3 +254,29 @@ def correction_worklist(current: DataFrame, flat: DataFrame, now: datetime) -> D
     answers = flat.where(F.col("defect_category").isNotNull()).groupBy("booking_id").agg(newest.alias("a"))
     columns = ["booking_id", "customer_id", "channel", "lane", "departure_ts", "defect_reason"]
     return failed.join(answers, "booking_id", "left").select(*columns, "a.defect_category", "a.remediation").orderBy("departure_ts", "booking_id")
+
+
+# The completeness defect that each category of answers stands for.
+CATEGORY_DEFECTS = {
+    "CUSTOMS": "missing_customs_doc", "ADDRESS": "missing_address", "WEIGHT_DIMS": "wrong_weight", "SERVICE_CODE": "missing_service_code",
+}
+
+
+def classifier_audit(answers: DataFrame, primary_defects: DataFrame) -> DataFrame:
+    """Per model, how many answers failed, can't be read, name no agreed category or are usable, and how many of the latter agree with the booking's flags.
+
+    ``answers`` are the stored ones with their ``response``. Bookings whose records name several defects, or ``other``, aren't compared.
+    """
+    parsed = answers.select("model", "booking_id", F.col("response").isNull().alias("failed"), parse_answer(F.col("response"))["category"].alias("category"))
+    one = primary_defects.groupBy("booking_id").agg(F.min("primary_defect").alias("defect"), F.max("primary_defect").alias("other"))
+    one = one.where("defect = other AND defect <> 'other'").drop("other")
+    rows = parsed.join(one, "booking_id", "left")
+    usable = F.coalesce(F.col("category").isin(*CATEGORY_DEFECTS, "DUPLICATE", "SCHEDULING", "HAZMAT", "OTHER"), F.lit(False))
+    checked = usable & F.col("defect").isNotNull()
+    meant = F.create_map(*[F.lit(x) for pair in CATEGORY_DEFECTS.items() for x in pair])[F.col("category")]
+    counts = rows.groupBy("model").agg(
+        F.count("*").alias("answers"), F.count_if("failed").alias("failed"), F.count_if(~F.col("failed") & F.col("category").isNull()).alias("unreadable"),
+        F.count_if(F.col("category").isNotNull() & ~usable).alias("off_list"), F.count_if(usable).alias("usable"),
+        F.count_if(checked).alias("checked"), F.count_if(checked & (meant == F.col("defect"))).alias("agreed"),
+    )
+    return counts.withColumn("agreement", F.try_divide("agreed", "checked"))
