@@ -9,11 +9,16 @@ bucket's starting offsets, and the running sums run inside each bucket.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.exact import half_up_quotient
 from freightlens.functions.running import running_totals
+from freightlens.operators.common import attach_single_row
+from freightlens.operators.features import CATEGORICAL, LABEL, STANDARDIZED, number_copies
+from freightlens.operators.models import risk_probability
+from freightlens.sources.tables import write_table
 
 # Score-range buckets used to split the running sums across tasks: fine enough that a
 # bucket holds few distinct scores even when scores crowd into a narrow range.
@@ -151,3 +156,24 @@ def classification_report(scored: DataFrame) -> DataFrame:
         line("weighted avg", ratio(p0 * s0 + p1 * s1, rows), ratio(r0 * s0 + r1 * s1, rows), ratio(f1_0 * s0 + f1_1 * s1, rows), rows),
     )
     return cm.select(F.explode(lines).alias("r")).select("r.*")
+
+
+def permutation_importance(model: PipelineModel, test: DataFrame, folder: str) -> DataFrame:
+    """How much worse the model ranks the test rows once a feature's values are exchanged among them: a row for each feature.
+
+    Rows are numbered by two different hashes of their values and copies, and each takes the
+    feature from the row that has its number in the other order. So the exchange is the same
+    whenever it is repeated, and values stay as frequent as they were. The numbers are stored in ``folder``.
+    """
+    columns = [*CATEGORICAL, *STANDARDIZED]
+    keyed = number_copies(test.select(*columns, LABEL), "key").withColumns({"all": F.lit(0), "one": F.lit(1).cast("long")})
+    own, other = (
+        running_totals(keyed.withColumn("order", F.xxhash64("key", F.lit(seed))), ["all"], "order", "one", f"{folder}/order-{seed}") for seed in (42, 43)
+    )
+    pairs = own.join(other.select("running", F.struct(*columns).alias("other")), "running")
+    each = pairs.withColumn("feature", F.explode(F.array(*map(F.lit, ["", *columns]))))
+    scrambled = {c: F.when(F.col("feature") == c, F.col(f"other.{c}")).otherwise(F.col(c)) for c in columns}
+    areas = auc_by(risk_probability(model, each.withColumns(scrambled).select("feature", *columns, LABEL)), "feature", f"{folder}/scores")
+    areas = write_table(areas, f"{folder}/areas")
+    found = attach_single_row(areas.where("feature <> ''").select("feature", F.col("auc").alias("shuffled_auc")), areas.where("feature = ''").select("auc"))
+    return found.select("feature", "auc", "shuffled_auc", (F.col("auc") - F.col("shuffled_auc")).alias("importance"))

@@ -123,3 +123,18 @@ def test_forecast_without_any_past(spark):
     counts = spark.createDataFrame([(date(2026, 6, 1), "AIR", 3)], "booking_date date, mode string, n long")
     rows = forecast.forecast_volume(counts, date(2026, 5, 27)).collect()
     assert len(rows) == 84 and {r.forecast for r in rows} == {0.0} and sum(r.actual for r in rows) == 3
+
+
+def test_importance_of_features(spark, sf0001, published):
+    test = model.stratified_split(spark, sf0001).where("split = 'test'").withColumn("service_code", F.lit("EXP-09"))
+    fitted = models.load(published)
+    a, b = (
+        {r.feature: r for r in evaluation.permutation_importance(fitted, rows, work_dir(spark, "importance")).collect()}
+        for rows in (test, test.repartition(9))
+    )
+    assert a == b and set(a) == {*features.CATEGORICAL, *features.STANDARDIZED}
+    whole = evaluation.ranking_metrics(models.risk_probability(fitted, test)).first().auc
+    assert {r.auc for r in a.values()} == {whole} and a["service_code"].importance == 0
+    assert max(a, key=lambda f: a[f].importance) == "channel" and all(r.importance == r.auc - r.shuffled_auc for r in a.values())
+    one_class = evaluation.permutation_importance(fitted, test.where("needs_correction = 0"), work_dir(spark, "importance")).collect()
+    assert len(one_class) == 11 and {r[1:] for r in one_class} == {(None, None, None)}
