@@ -28,7 +28,7 @@ def double_bookings(latest: DataFrame, hours: int = 24, tenths: int = 9) -> Data
     """
     span = hours * 3600 * 1_000_000
     rows = latest.where(~F.coalesce("cancelled", F.lit(False)) & (F.col("weight_kg") > 0) & F.col("booking_ts").isNotNull()).select(
-        "customer_id", "lane", "mode", "booking_id", "booking_ts", F.col("weight_kg").cast("decimal(38,12)").alias("weight"),
+        "customer_id", "lane", "mode", "booking_id", "booking_ts", F.col("weight_kg").try_cast("decimal(38,12)").alias("weight"),
         F.unix_micros("booking_ts").alias("at"), F.floor(F.unix_micros("booking_ts") / span).alias("time_cell"),
         F.floor(F.log("weight_kg") / F.log(F.lit(10 / tenths)) / 1.01).alias("weight_cell"),
     )

@@ -17,7 +17,8 @@ def booking_history(records: DataFrame) -> DataFrame:
     a version that returns after a change opens another. Rows move once, by booking id.
     """
     silver = clean_bookings(records, keep=["landed_at"]).repartition("booking_id").distinct()
-    later = "min(landed_at) OVER (PARTITION BY booking_id ORDER BY landed_at RANGE BETWEEN INTERVAL '0.000001' SECOND FOLLOWING AND UNBOUNDED FOLLOWING)"
+    # From the last landing backwards, so that the frame only grows and an id with very many landings takes linear time.
+    later = "min(landed_at) OVER (PARTITION BY booking_id ORDER BY landed_at DESC RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
     landings = silver.withColumn("next_landing", F.expr(later))
     version = Window.partitionBy(*SILVER_COLUMNS).orderBy("landed_at")
     # A span goes on where the landing after the version's previous one is this one.

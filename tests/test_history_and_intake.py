@@ -59,6 +59,16 @@ def test_history_equals_a_replay(spark, sf0001, odd):
         assert as_text(found) == as_text(replay(clean_bookings(everything, keep=["landed_at"]).collect()))
 
 
+def test_history_of_a_booking_with_very_many_landings(spark, sf0001):
+    records = spark.read.parquet(f"{sf0001}/booking_records.parquet")
+    # Made up: one booking that lands every second and changes its weight each time.
+    one = records.where("booking_id IS NOT NULL").limit(1).drop("landed_at", "weight_kg")
+    many = one.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    many = many.withColumns({"landed_at": F.timestamp_seconds(F.col("i") + 1_750_000_000), "weight_kg": (F.col("i") % 7).cast("double")})
+    found = history.booking_history(many.select(records.columns))
+    assert found.agg(F.count("*"), F.count_if("is_current")).first() == (30_000, 1)
+
+
 def test_current_history_is_the_latest_landing(spark, odd):
     table = bookings.booking_history(spark, odd)
     silver = clean_bookings(spark.read.parquet(f"{odd}/booking_records.parquet"), keep=["landed_at"])
