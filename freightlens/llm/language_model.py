@@ -7,7 +7,8 @@ count back. The filter holds the words and the word pairs; a pair's estimate lea
 its word's own (Dirichlet smoothing).
 
 The filter grows with the corpus, so no worker holds it whole. It is cut into parts by
-hash, and each text asks every part once for the n-grams that lie there.
+hash and stored, one row for each part. To be scored, a text asks every part once for the n-grams that
+lie there; their counts aren't needed any more, so a stored model scores other texts, too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.repeats import gather, send
@@ -34,6 +35,8 @@ BITS_PER_ITEM, PROBES = 16, 5
 GROWTH = 1.15
 # Bytes of text behind each part of the filter, and bytes of text that a task looks up at a time.
 PART_BYTES, CHUNK_BYTES = 16 << 20, 4 << 20
+# Bits that tell the n-grams of one part apart. Of some millions, one in a hundred thousand shares them with another.
+PART_KEY_BITS = 40
 # How many sightings of a history the word's own probability weighs as much as.
 OWN_WEIGHT = 50.0
 
@@ -56,10 +59,16 @@ def part_of(key: np.ndarray, parts: int) -> np.ndarray:
     return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spare_bits(parts: int) -> np.uint64:
+    """How many low bits of a key the filter does without, as the part and the bits above tell n-grams apart."""
+    return np.uint64(max(1, 64 - PART_KEY_BITS - (parts - 1).bit_length()))
+
+
+def ngrams(data: np.ndarray, offsets: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order; the place there of every token, and of its pair with the token before; and its text.
 
     Tokens are lower-case words, then one end for each text. Before the first word stands the end of another text.
+    Words keep all bits of their keys, as they are also counted exactly; pairs have zeros for the spare ones.
     """
     data = LOWER[data]
     start, end, row = words(data, offsets)
@@ -67,7 +76,8 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     token = np.insert(word_hashes(data, start, end), stop, END)
     row = np.insert(row, stop, np.arange(len(offsets) - 1))
     pair = mix(np.append(END, token[:-1]) * np.uint64(3) + token)
-    key, place = np.unique(np.concatenate([token | WORD, pair & ~WORD]), return_inverse=True)
+    spare = spare_bits(parts)
+    key, place = np.unique(np.concatenate([token | WORD, pair >> spare << spare]), return_inverse=True)
     return key, place[: len(token)], place[len(token) :], row
 
 
@@ -124,61 +134,69 @@ def unpack(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(body, np.uint8), np.frombuffer(row.column("offsets")[0].as_py(), np.int64)
 
 
-def look_up(packed: DataFrame, parts: int) -> DataFrame:
-    """Build every part of the filter from the training texts, and answer what each chunk asks of it.
+def learn(packed: DataFrame, parts: int) -> DataFrame:
+    """Count the n-grams of the training texts, and build every part of the filter.
 
-    Returns a row for each ``chunk`` and ``part``: the ``levels`` of its n-grams, in the order of their keys,
-    and the exact ``counts`` of the words among them. ``distinct`` and ``total`` add up to
-    the number of different words and of all tokens in the training texts.
+    Returns a row for each ``part`` and ``chunk`` with the exact ``counts`` of the chunk's words there, in the order
+    of their keys. One row of each part also holds its ``filter``, and how many ``distinct`` words and
+    tokens in ``total`` it counted; these columns and ``parts`` are the model.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 chunk = batch.slice(i, 1)
-                key, token, pair, row = ngrams(*unpack(chunk))
-                learn = ~chunk.column("held_out").flatten().to_numpy(zero_copy_only=False)[row]
-                count = np.bincount(np.concatenate([token[learn], pair[learn]]), minlength=len(key))
+                key, token, pair, row = ngrams(*unpack(chunk), parts)
+                seen = ~chunk.column("held_out").flatten().to_numpy(zero_copy_only=False)[row]
+                count = np.bincount(np.concatenate([token[seen], pair[seen]]), minlength=len(key))
                 yield send(part_of(key, parts), parts, chunk.column("chunk")[0].as_py(), [key, count.astype(np.uint32)])
 
-    def answer(rows: pa.Table) -> pa.Table:
+    def build(rows: pa.Table) -> pa.Table:
         chunks, size, (asked, n) = gather(rows, ["u8", "u4"])
         key, place = np.unique(asked, return_inverse=True)
         count = np.bincount(place, n).astype(np.int64)
         seen, word = count > 0, key & WORD == WORD
-        level = levels_of(build_filter(key[seen], count[seen]), key)
         squeeze = zstandard.ZstdCompressor(1).compress
-        levels, counts = [], []
-        for one in np.split(place, np.cumsum(size)[:-1]):
-            levels.append(squeeze(level[one].tobytes()))
-            counts.append(squeeze(count[one[word[one]]].tobytes()))
-        once = np.arange(len(chunks)) == 0
+        counts = [squeeze(count[one[word[one]]].tobytes()) for one in np.split(place, np.cumsum(size)[:-1])]
+        found, others = build_filter(key[seen] >> spare_bits(parts), count[seen]).tobytes(), len(chunks) - 1
         return pa.table({
-            "chunk": chunks, "part": rows.column("shard"), "levels": pa.array(levels, pa.binary()), "counts": pa.array(counts, pa.binary()),
-            "distinct": once * (seen & word).sum(), "total": once * count[word].sum(),
+            "part": rows.column("shard"), "chunk": chunks, "counts": pa.array(counts, pa.binary()), "filter": pa.array([found] + [None] * others, pa.binary()),
+            "distinct": pa.array([(seen & word).sum()] + [None] * others, pa.int64()), "total": pa.array([count[word].sum()] + [None] * others, pa.int64()),
         })
 
     asked = packed.drop("docs").mapInArrow(ask, "shard int, chunk long, c0 binary, c1 binary")
-    return asked.groupBy("shard").applyInArrow(answer, "chunk long, part int, levels binary, counts binary, distinct long, total long")
+    learned = asked.groupBy("shard").applyInArrow(build, "part int, chunk long, counts binary, filter binary, distinct long, total long")
+    return learned.withColumn("parts", F.lit(parts))
 
 
-def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probability of every whole text under the model, and under exact add-0.1 word counts.
+def look_up(packed: DataFrame, model: DataFrame, parts: int) -> DataFrame:
+    """What the filter holds of each chunk's n-grams: a row for each ``chunk`` and ``part`` with their ``levels``, in the order of their keys."""
 
-    Documents with crc32(doc_id as text) mod ``folds`` = 0 are ``held_out``; the model learns
-    from all others. Returns a row for each row of ``documents``: ``doc_id``, ``held_out``, ``n_tokens``,
-    ``n_known``, ``train_tokens``, ``base_score`` and ``score``. A NULL or empty text is one end token; a NULL
-    ``doc_id`` isn't held out.
-    """
-    folder = work_dir(documents.sparkSession, "ngrams")
-    kind = documents.schema[doc_id].dataType.simpleString()
-    held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
-    narrow = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
-    parts = (narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    packed = write_table(pack(narrow), f"{folder}/chunks")
-    answers = write_table(look_up(packed, parts), f"{folder}/answers")
-    train_tokens, distinct = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
-    scale = train_tokens + 0.1 * (distinct + 1)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                chunk = batch.slice(i, 1)
+                key = ngrams(*unpack(chunk), parts)[0]
+                yield send(part_of(key, parts), parts, chunk.column("chunk")[0].as_py(), [key >> spare_bits(parts)])
+
+    def answer(rows: pa.Table, stored: pa.Table) -> pa.Table:
+        levels = []
+        if len(rows):
+            _, size, (asked,) = gather(rows, ["u8"])
+            # A part without training texts has no filter.
+            found = np.frombuffer(stored.column("filter")[0].as_py(), np.uint64) if len(stored) else np.zeros(1, np.uint64)
+            squeeze = zstandard.ZstdCompressor(1).compress
+            levels = [squeeze(one.tobytes()) for one in np.split(levels_of(found, asked), np.cumsum(size)[:-1])]
+        return pa.table({"chunk": rows.column("chunk"), "part": rows.column("shard"), "levels": pa.array(levels, pa.binary())})
+
+    asked = packed.select("chunk", "offsets", "body").mapInArrow(ask, "shard int, chunk long, c0 binary")
+    filters = model.select("part", "filter")
+    return asked.groupBy("shard").cogroup(filters.groupBy("part")).applyInArrow(answer, "chunk long, part int, levels binary")
+
+
+def add_up(packed: DataFrame, answers: DataFrame, parts: int, scale: float) -> DataFrame:
+    """Sums over each text's tokens, from the ``levels`` of its chunk's n-grams and, if there are any, its words' exact ``counts``."""
+    kind = packed.schema["docs"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -186,11 +204,13 @@ def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", t
             for i in range(len(batch)):
                 chunk = batch.slice(i, 1)
                 docs, held = chunk.column("docs").flatten(), chunk.column("held_out").flatten()
-                key, token, pair, row = ngrams(*unpack(chunk))
+                key, token, pair, row = ngrams(*unpack(chunk), parts)
                 found = sorted(chunk.column("answers")[0].as_py(), key=lambda a: a["part"])
-                count = VALUES[np.frombuffer(b"".join(expand(a["levels"]) for a in found), np.uint8)]
-                exact = np.zeros(len(key), np.int64)
-                exact[key & WORD == WORD] = np.frombuffer(b"".join(expand(a["counts"]) for a in found), np.int64)
+                joined = lambda name: b"".join(expand(a[name]) for a in found if a[name] is not None)
+                count = VALUES[np.frombuffer(joined("levels"), np.uint8)]
+                exact, counts = np.zeros(len(key), np.int64), joined("counts")
+                if counts:
+                    exact[key & WORD == WORD] = np.frombuffer(counts, np.int64)
                 own = (count[token] + 0.1) / scale
                 # The last token of all is an end, which also stands before the first.
                 history = count[np.roll(token, 1)]
@@ -199,10 +219,54 @@ def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", t
                 base = np.log10((exact[token] + 0.1) / scale)
                 sums = [per_row(row, len(docs), w) for w in (None, exact[token] > 0, base, score)]
                 columns = [pa.array(x.astype(t)) for x, t in zip(sums, (np.int64, np.int64, float, float))]
-                yield pa.RecordBatch.from_arrays([docs, held, *columns], names)
+                yield pa.RecordBatch.from_arrays([docs, held, *columns], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
     by_chunk = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "levels", "counts")).alias("answers"))
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = packed.join(by_chunk, "chunk").mapInArrow(run, schema)
-    return scored.select(*names[:4], F.lit(train_tokens).cast("long").alias("train_tokens"), *names[4:])
+    return packed.join(by_chunk, "chunk").mapInArrow(run, schema)
+
+
+def totals(model: DataFrame) -> tuple[int, int, float]:
+    """The number of parts, the tokens learned from, and what add-0.1 word counts are divided by."""
+    parts, tokens, distinct = model.agg(F.max("parts"), F.sum("total"), F.sum("distinct")).first()
+    return parts or 1, tokens or 0, (tokens or 0) + 0.1 * ((distinct or 0) + 1)
+
+
+def read_texts(documents: DataFrame, held_out: Column, doc_id: str, text: str) -> DataFrame:
+    return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
+
+
+def train(documents: DataFrame, held_out: Column, folder: str, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store a model of all texts that aren't ``held_out`` in ``folder``; returns it, the texts in chunks, and their words' exact counts."""
+    narrow = read_texts(documents, held_out, doc_id, text)
+    parts = (narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    packed = write_table(pack(narrow), f"{folder}/chunks")
+    learned = write_table(learn(packed, parts), f"{folder}/model")
+    return learned.where("filter IS NOT NULL").drop("chunk", "counts"), packed, learned.select("chunk", "part", "counts")
+
+
+def score_with(model: DataFrame, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the log10 probability ``score`` of every whole text under a model from :func:`train`. NULL counts as empty."""
+    parts, _, scale = totals(model)
+    packed = write_table(pack(read_texts(documents, F.lit(True), doc_id, text)), f"{work_dir(documents.sparkSession, 'ngrams')}/chunks")
+    answers = look_up(packed, model, parts).withColumn("counts", F.lit(None).cast("binary"))
+    return add_up(packed, answers, parts, scale).select("doc_id", "n_tokens", "score")
+
+
+def score_texts(documents: DataFrame, folds: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log10 probability of every whole text under the model, and under exact add-0.1 word counts.
+
+    Documents with crc32(doc_id as text) mod ``folds`` = 0 are ``held_out``; the model learns
+    from all others. Returns a row for each row of ``documents``: ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known``, ``train_tokens``, ``base_score`` and ``score``. A NULL or empty text is one end token; a NULL
+    ``doc_id`` isn't held out.
+    """
+    folder = work_dir(documents.sparkSession, "ngrams")
+    held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
+    model, packed, counts = train(documents, held_out, folder, doc_id, text)
+    parts, train_tokens, scale = totals(model)
+    levels = write_table(look_up(packed, model, parts), f"{folder}/levels")
+    scored = add_up(packed, levels.unionByName(counts, allowMissingColumns=True), parts, scale)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm import language_model, quality_network, quality_rules
+from freightlens.session import work_dir
 from tests.conftest import data_root
 
 
@@ -76,6 +77,17 @@ def test_language_model_foretells_unseen_documents_better_than_word_counts(corpu
     assert held[0] > held[1]
 
 
+def test_stored_language_model_scores_other_texts_alike(spark, documents, empty):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model, _, _ = language_model.train(documents, held_out, work_dir(spark, "model"))
+    expected = {r.doc_id: r.score for r in language_model.score_texts(documents).collect()}
+    some = documents.where("doc_id % 3 = 0").coalesce(1)
+    found = {r.doc_id: r.score for r in language_model.score_with(model, some).collect()}
+    assert len(found) == some.count() and all(math.isclose(s, expected[i], rel_tol=1e-9) for i, s in found.items())
+    assert language_model.score_with(model, empty).count() == 0
+    assert set(model.columns) == {"part", "parts", "filter", "distinct", "total"}
+
+
 def test_filter_gives_counts_back_to_their_level():
     key = np.random.default_rng(0).integers(0, 2**63, 3000, dtype=np.uint64)
     count = np.arange(1, 3001)
