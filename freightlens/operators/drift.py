@@ -28,7 +28,9 @@ def category_distances(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     both = asked.withColumn("share", share).join(learned, (F.col("feature") == F.col("f")) & F.col("value").eqNullSafe(F.col("v")), "left")
     known = F.coalesce("learned", F.lit(0.0))
     distance = (F.sum(F.abs(F.col("share") - known)) + 1 - F.sum(known)) / 2
-    return both.groupBy("source", "feature").agg(F.sum("n").alias("requests"), distance.alias("distance"))
+    # Summed shares may miss 0 or 1 by a rounding error.
+    within = F.least(F.greatest(distance, F.lit(0.0)), F.lit(1.0))
+    return both.groupBy("source", "feature").agg(F.sum("n").alias("requests"), within.alias("distance"))
 
 
 def numeric_distances(requests: DataFrame, bookings: DataFrame, folder: str) -> DataFrame:
