@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
+# Shares into which the rows of one key are dealt in a join.
+SHARES = 64
+
+
+def spread_join(rows: DataFrame, found: DataFrame, key: list[str], by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``found``, which has one row for each ``key``, so that a key with very many rows is no single task.
+
+    Each key's rows are dealt into :data:`SHARES` shares by the column ``by``. What was found
+    goes to the shares of its key first, and from there to their rows.
+    """
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(by), F.lit(SHARES)))
+    shares = dealt.select(*key, "share").distinct().join(found, key)
+    return dealt.join(shares, [*key, "share"], how).drop("share")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node: columns ``node`` and ``component``.
@@ -17,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the large-star and small-star steps of Kiveris et al. (2014): every step
     links neighbours to the smallest one near, so the number of rounds grows
     with the logarithm of the longest path. Each round is a table in the shared
-    folder, so neither the plan nor the state on executors grows.
+    folder, so neither the plan nor the state on executors grows. A node with very
+    many neighbours is dealt over many tasks.
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "components")
@@ -28,10 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        large = spread_join(both.where("b > a"), nearest, ["a"], "b").select(F.col("b").alias("a"), F.col("m").alias("b"))
         step += 1
+        large = write_table(large, f"{folder}/{step}-large")
+        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = spread_join(large, nearest, ["a"], "b").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         new = write_table(small.union(nearest.select("a", F.col("m").alias("b"))).distinct(), f"{folder}/{step}")
         # Settled when every node links once, to a node that links to none.
         roots = new.select(F.col("b").alias("a")).distinct()

@@ -7,6 +7,7 @@ Links come from a join of the fingerprints' binary trie with itself (see
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.components import connected_components
+from freightlens.llm.components import connected_components, spread_join
 from freightlens.llm.text import joined_words, text_slices
 from freightlens.session import work_dir
 from freightlens.sources.tables import write_table
 
 SEED = 42
-# Fingerprints that one subtree of the trie should hold on average, and pairs of nodes visited at a time.
-SUBTREE = 1 << 14
+# Fingerprints that one subtree of the trie should hold on average: few while that gives every core work, then more.
+SUBTREE, LARGE_SUBTREE, FEW_LEVELS = 1 << 14, 1 << 20, 5
+# A pair of subtrees with more fingerprints than this is cut LEVELS further down.
+CROWDED, LEVELS = 1 << 21, 4
+# Pairs of nodes visited at a time.
 FRONTIER = 1 << 19
 
 
@@ -115,28 +119,63 @@ def trie_join(a: np.ndarray, b: np.ndarray, top: int, differ: int, most: int, sa
             todo.append((bit - 1, nodes))
 
 
-def linked_fingerprints(distinct: DataFrame, most: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` between fingerprints that connect all pairs differing in at most ``most`` bits.
+def cut_deeper(rows: DataFrame, depth: int, levels: int, most: int) -> DataFrame:
+    """Cut pairs of subtrees ``levels`` further down, to ``depth``: a row for each pair of parts within the limit.
 
-    ``distinct`` has distinct ``fingerprint`` values. The top levels of their
-    trie are cut so that a subtree holds some :data:`SUBTREE` of them. Every
-    pair of subtrees whose prefixes lie within the limit is one group, joined
-    by :func:`trie_join`; of the pairs found, a spanning set is kept, so a
-    dense group gives no more links than fingerprints.
+    ``mask`` marks the bits in which the prefixes of a pair differ. Both sides of a pair get
+    the same ``node``, the smaller prefix, and ``upper`` tells them apart.
     """
-    n = distinct.count()
-    depth = max(0, min(24, (n // SUBTREE).bit_length()))
-    masks = [m for m in range(1 << depth) if m.bit_count() <= most]
+    near = [[sum(1 << b for b in bits) for k in range(left + 1) for bits in combinations(range(levels), k)] for left in range(most + 1)]
+    choices = F.array(*[F.array(*[F.lit(m).cast("long") for m in masks]) for masks in near])
+    below = F.explode(F.element_at(choices, F.lit(most + 1) - F.bit_count("mask")))
     # In a shift by 64 - depth, a depth of 0 would shift by nothing at all.
     prefix = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
     other = prefix.bitwiseXOR(F.col("mask"))
-    sides = (
-        distinct.select("fingerprint", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
-        .select("fingerprint", "mask", F.least(prefix, other).alias("node"), (prefix > other).alias("upper"))
+    return (
+        rows.select("fingerprint", "mask", below.alias("below"))
+        .select("fingerprint", F.shiftleft("mask", levels).bitwiseOR(F.col("below")).alias("mask"))
+        .select("fingerprint", "mask", F.least(prefix, other).alias("node"), (prefix > other).alias("upper"), F.lit(depth).alias("depth"))
     )
 
+
+def subtree_pairs(distinct: DataFrame, most: int) -> DataFrame:
+    """The fingerprints of every pair of subtrees whose prefixes differ in at most ``most`` bits.
+
+    A pair is named by ``depth``, ``node`` and ``mask`` (see :func:`cut_deeper`). Where
+    fingerprints crowd below one prefix, its pairs are cut deeper until each holds
+    :data:`CROWDED` at most.
+    """
+    folder = work_dir(distinct.sparkSession, "subtrees")
+    n = distinct.count()
+    depth = max(min(FEW_LEVELS, (n // SUBTREE).bit_length()), (n // LARGE_SUBTREE).bit_length())
+    pairs = cut_deeper(distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), depth, depth, most)
+    done = None
+    while True:
+        sizes = pairs.groupBy("node", "mask").agg(F.count("*").alias("size"), (F.min("upper") != F.max("upper")).alias("both"))
+        # A pair with one side only has no links, so it isn't followed down.
+        crowded = sizes.where(F.col("size") > CROWDED).select("node", "mask", (F.col("both") | (F.col("mask") == 0)).alias("open"))
+        crowded = write_table(crowded, f"{folder}/crowded-{depth}")
+        if not crowded.head(1):
+            return pairs if done is None else done.unionByName(pairs)
+        marked = spread_join(pairs, crowded, ["node", "mask"], "fingerprint", "left")
+        small = marked.where("open IS NULL").select(*pairs.columns)
+        done = small if done is None else done.unionByName(small)
+        depth += LEVELS
+        pairs = write_table(cut_deeper(marked.where("open"), depth, LEVELS, most), f"{folder}/{depth}")
+
+
+def linked_fingerprints(distinct: DataFrame, most: int = 2) -> DataFrame:
+    """Links ``a``, ``b`` between fingerprints that connect all pairs differing in at most ``most`` bits.
+
+    ``distinct`` has distinct ``fingerprint`` values. The top levels of their
+    trie are cut off. Every pair of subtrees whose prefixes lie within the limit
+    is one group (see :func:`subtree_pairs`), joined by :func:`trie_join`; of the
+    pairs found, a spanning set is kept, so a dense group gives no more links
+    than fingerprints.
+    """
+
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        mask = key[1].as_py()
+        depth, _, mask = (part.as_py() for part in key)
         value = table.column("fingerprint").to_numpy().view(np.uint64)
         upper = table.column("upper").to_numpy()
         a = np.sort(value[~upper])
@@ -153,7 +192,7 @@ def linked_fingerprints(distinct: DataFrame, most: int = 2) -> DataFrame:
         x, y = spanning(*map(np.concatenate, zip(*found)))
         return pa.table({"a": x.view(np.int64), "b": y.view(np.int64)})
 
-    return sides.groupBy("node", "mask").applyInArrow(run, "a long, b long")
+    return subtree_pairs(distinct, most).groupBy("depth", "node", "mask").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(
@@ -176,8 +215,8 @@ def near_duplicates(
     groups = connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
     joined = write_table(groups.join(distinct, "fingerprint"), f"{folder}/groups")
     smallest = joined.groupBy("group").agg(F.min("first_doc").alias("component_id"))
-    linked = joined.join(smallest, "group").select("fingerprint", "component_id")
+    linked = spread_join(joined, smallest, ["group"], "fingerprint").select("fingerprint", "component_id")
     reached = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_doc").alias("component_id")
     )
-    return marked.join(reached, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return spread_join(marked, reached, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")

@@ -6,6 +6,7 @@ import numpy as np
 import xxhash
 
 from freightlens.llm import decontaminate, repeats, simhash
+from freightlens.llm.components import connected_components
 from tests.llm.conftest import prose
 
 
@@ -34,6 +35,43 @@ def test_trie_join_finds_every_pair():
     assert pairs == {(i, j) for i in range(len(values)) for j in range(i + 1, len(values)) if int(values[i] ^ values[j]).bit_count() <= 2}
 
 
+def smallest_reachable(nodes, linked):
+    """Every node's component, by a walk from the smallest nodes."""
+    group = {}
+    for first in sorted(nodes):
+        todo = [] if first in group else [first]
+        while todo:
+            node = todo.pop()
+            if node not in group:
+                group[node] = first
+                todo += linked(node)
+    return group
+
+
+def test_crowded_subtrees_are_cut_deeper_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 100)
+    random = np.random.default_rng(5)
+    crowd = (0x2BCDEF0123 << 24) + random.choice(1 << 13, 600, replace=False).astype(np.int64) * 1021
+    values = sorted({int(v) - (1 << 63) * (k % 2) for k, v in enumerate([*crowd, *crowd[:50] ^ 6, *random.integers(0, 2**62, 80), 0, 1])})
+    distinct = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    pairs = simhash.subtree_pairs(distinct, 2)
+    assert pairs.groupBy("depth", "node", "mask").count().agg({"count": "max"}).first()[0] <= 100
+    near = lambda v: [w for w in values if ((v ^ w) % 2**64).bit_count() <= 2]
+    expected = smallest_reachable(values, near)
+    found = {r.node: r.component for r in connected_components(simhash.linked_fingerprints(distinct)).collect()}
+    assert found == {v: c for v, c in expected.items() if len(near(v)) > 1}
+    assert len(found) > 100
+
+
+def test_components_of_a_hub_and_a_path(spark):
+    edges = [(500, k) for k in range(501, 1500)] + [(k, k + 1) for k in range(2000, 2040)] + [(1499, 3), (2040, 2040), (7, 7), (3, 500), (500, 3)]
+    nodes = {n for a, b in edges if a != b for n in (a, b)}
+    expected = smallest_reachable(nodes, lambda n: [b if a == n else a for a, b in edges if n in (a, b)])
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted(expected.items())
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_repeated_strings_are_cut_as_by_a_scan_in_order(documents, texts, empty):
     seen, expected = set(), {}
     for i in sorted(texts):
