@@ -50,14 +50,14 @@ def defect_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def defect_category_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per defect category and channel, largest first."""
     flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
-    channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
+    channels = current.current_columns(booking_records(spark, data_dir), ["channel"], flat)
     return defects.defect_category_by_channel(flat, channels)
 
 
 def defect_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly defect-category shares per channel and their change from the previous month."""
     flat = defects.flatten_defect_answers(read_table(spark, data_dir, "defect_answers"))
-    channels = current.current_columns_for(booking_records(spark, data_dir), flat, ["channel"])
+    channels = current.current_columns(booking_records(spark, data_dir), ["channel"], flat)
     return defects.defect_category_drift(flat, channels)
 
 

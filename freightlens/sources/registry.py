@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.streaming.versions import committed_versions, read_latest, version_path
+from freightlens.streaming.versions import newest_version, read_latest, version_path
 
 
 def registry_of(root: str, source: str) -> str:
@@ -26,14 +26,14 @@ def files_state(spark: SparkSession, path: str) -> str:
 
 def register(spark: SparkSession, registry: str, folders: dict[str, str], state: str) -> None:
     """Let each name stand for its folder from now on; ``state`` tells what the tables were made from."""
-    number = max(committed_versions(spark, registry), default=0) + 1
+    number = (newest_version(spark, registry) or 0) + 1
     rows = spark.createDataFrame([(name, folder, state) for name, folder in folders.items()], "name string, folder string, state string")
     rows.coalesce(1).write.mode("errorifexists").parquet(version_path(registry, number))
 
 
 def find(spark: SparkSession, registry: str, state: str | None = None) -> dict[str, str] | None:
     """The folder of each name, or None if there are none or they were made from another ``state``."""
-    if not committed_versions(spark, registry):
+    if newest_version(spark, registry) is None:
         return None
     rows = read_latest(spark, registry).collect()
     return {r.name: r.folder for r in rows} if state in (None, rows[0].state) else None
