@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ ROWS = 1 << 13
 DIMENSIONS = 32
 NONZEROS = 4
 WINDOW = 2
-PARTS = 16
+# Parts of the table of sums, and shares of the tasks whose sums are merged first.
+PARTS, SHARES = 16, 32
 THRESHOLD = 0.3
 
 # Letters and digits make words; other printed characters make marks. Bytes over 127 belong to letters.
@@ -67,19 +69,22 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
                         at = word * DIMENSIONS + place[neighbour, k]
                         total += np.bincount(at, sign[neighbour, k], minlength=len(total))
         parts = [x.tobytes() for x in np.split(total.astype(np.float32), PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
+        share = np.full(PARTS, TaskContext.get().partitionId() % SHARES, np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary()), pa.array(share)], ["part", "sums", "share"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_py(), np.float32)
-        arrays = [pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())]
+                totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_py(), np.float32).astype(np.float64)
+        arrays = [pa.array(list(totals), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in totals.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(arrays, ["part", "sums"])
 
     schema = "part int, sums binary"
-    counted = documents.select("text").mapInArrow(count, schema)
-    rows = counted.repartition(PARTS, "part").mapInArrow(add, schema).collect()
+    counted = documents.select("text").mapInArrow(count, f"{schema}, share int")
+    # Every task sends sums of one size, so these are merged twice: by share of the tasks first, then as a whole.
+    merged = counted.repartition("part", "share").drop("share").mapInArrow(add, schema)
+    rows = merged.repartition(PARTS, "part").mapInArrow(add, schema).collect()
     out = np.zeros((PARTS, ROWS // PARTS * DIMENSIONS), np.float32)
     for r in rows:
         out[r.part] = np.frombuffer(r.sums, np.float32)

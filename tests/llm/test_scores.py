@@ -34,6 +34,11 @@ def test_network_tells_quality_on_unseen_documents(corpus, documents, empty):
     assert quality_network.score_quality(empty, corpus[1]).count() == 0
 
 
+def test_word_vectors_do_not_depend_on_the_number_of_tasks(documents):
+    one, many = (quality_network.word_vectors(documents.repartition(n)) for n in (1, 40))
+    assert np.array_equal(one, many) and np.isfinite(one).all()
+
+
 def test_rules_count_exactly_and_tell_quality(corpus, documents, texts, empty):
     model = quality_rules.train(*corpus)
     verdict = F.col("kept").cast("int").alias("verdict")
