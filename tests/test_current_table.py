@@ -49,3 +49,14 @@ def test_some_columns_equal_those_of_whole_records(spark, odd):
     assert some.count() == records.select("booking_id").where("booking_id IS NOT NULL").distinct().count()
     assert sorted(map(str, some.join(single, "booking_id", "left_semi").collect())) == sorted(map(str, whole.collect()))
     assert current.current_columns(records, columns, single.limit(5)).count() == 5
+
+
+def test_small_deltas_do_not_rewrite_a_large_base(spark, sf0001, tmp_path):
+    records = bookings.booking_records(spark, sf0001).select(*LANDING_COLUMNS)
+    landing = f"{tmp_path}/landing"
+    for number in range(6):
+        part = records if number == 0 else records.limit(3)
+        part.coalesce(1).write.json(f"{landing}/{number}")
+        table.stream_current_bookings(spark, landing, f"{tmp_path}/table", f"{tmp_path}/checkpoint", compact_every=2)
+    assert versions.committed_versions(spark, f"{tmp_path}/table/base") == [1]
+    assert table.read_current_bookings(spark, f"{tmp_path}/table").count() == records.select("booking_id").dropna().distinct().count()
