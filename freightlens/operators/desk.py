@@ -91,10 +91,12 @@ def onboarding_targets(silver: DataFrame) -> DataFrame:
 def corrected_fields(records: DataFrame) -> DataFrame:
     """Per channel of a booking's first landing and field: resends, and how many of them changed or first filled the field.
 
-    A landing's distinct values of a field are compared with those of the landing before.
+    A landing's distinct values of a field are compared with those of the landing before. Bookings that
+    landed once have none; they are found by id and time alone, and their records are neither sorted nor grouped.
     """
     fields = [c for c in LANDING_COLUMNS if c != "booking_id"]
-    silver = clean_bookings(records, keep=["landed_at"]).repartition("booking_id")
+    resent = records.groupBy("booking_id").agg(F.min("landed_at").alias("least"), F.max("landed_at").alias("last")).where("least < last")
+    silver = clean_bookings(records, keep=["landed_at"]).join(resent.select("booking_id").hint("shuffle_hash"), "booking_id", "left_semi")
     values = [F.sort_array(F.collect_set(F.struct(F.col(c).alias("v")))).alias(c) for c in fields]
     landings = silver.groupBy("booking_id", "landed_at").agg(*values, F.min("channel").alias("least_channel"))
     booking = Window.partitionBy("booking_id").orderBy("landed_at")

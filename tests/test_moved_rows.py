@@ -22,3 +22,7 @@ def test_numbered_copies_are_read_from_stored_counts(spark):
     assert numbered.inputFiles()
     assert numbered.count() == numbered.select("key").distinct().count() == 40
     assert {r.v: r["count"] for r in numbered.groupBy("v").count().collect()} == {0: 14, 1: 13, 2: 13}
+
+
+def test_corrected_fields_group_only_bookings_that_came_again(spark, sf0001, plan):
+    assert "LeftSemi" in plan(desk.corrected_fields_by_channel(spark, sf0001))
