@@ -10,9 +10,9 @@ from freightlens.sources import export, publish
 
 
 def export_landing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver bookings as eight time-ordered JSON shards; report each shard's rows and time range."""
+    """Write silver bookings as eight time-ordered, gzipped JSON shards; report each shard's rows and time range."""
     path = f"{work_dir(spark, 'export')}/landing_shards"
-    export.export_shards(keyed_silver(spark, data_dir), path, 8, tiebreak=RECORD_KEY)
+    export.export_shards(keyed_silver(spark, data_dir), path, 8, tiebreak=RECORD_KEY, compression="gzip")
     return export.shard_summary(spark, path)
 
 

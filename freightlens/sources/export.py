@@ -17,24 +17,23 @@ def landing_format(silver: DataFrame) -> DataFrame:
     return silver.select(*LANDING_COLUMNS).withColumns(formatted)
 
 
-def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str | None = None) -> None:
+def export_shards(silver: DataFrame, path: str, shards: int = 8, tiebreak: str | None = None, compression: str = "none") -> None:
     """Write time-ordered newline-delimited JSON shards (``part-0000i``) in the landing format.
 
-    Rows are range-partitioned on booking time, so every time in shard i is at
+    Shards are cut at quantiles of the booking time, so every time in shard i is at
     most every time in shard i+1; rows without a time go to the last shard; each shard is sorted
-    inside. The booking id is a second range key, so many bookings at one
-    time can still be split across shards, and ``tiebreak`` (a column unique
-    per record, not written) a third, so even identical copies can be.
-    Shard sizes follow Spark's sampled range bounds and are only roughly
-    equal. A shard without rows is an empty file.
+    inside. Many bookings at one time are dealt out over the shards that meet at it, by the booking
+    id and ``tiebreak`` (a column unique per record, not written), so even identical copies can be split.
+    Rows move once. Quantiles are approximate, so shard sizes are only roughly
+    equal. A shard without rows is an empty file. ``compression`` names a codec for the files, such as ``gzip``.
     """
-    order = [F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last()]
-    if tiebreak is not None:
-        order.append(F.col(tiebreak).asc_nulls_last())
-    known = silver.where(F.col("booking_ts").isNotNull()).repartitionByRange(shards, *order).withColumn("__shard", F.spark_partition_id())
-    unknown = silver.where(F.col("booking_ts").isNull()).withColumn("__shard", F.lit(shards - 1))
-    ranged = known.unionByName(unknown).repartitionById(shards, F.col("__shard")).sortWithinPartitions(*order)
-    landing_format(ranged).write.mode("errorifexists").json(path)
+    time = F.unix_micros("booking_ts")
+    cuts = silver.agg(F.percentile_approx(time, [i / shards for i in range(1, shards)], 10_000)).first()[0] or []
+    first, last = (sum((F.when(at_cut, 1).otherwise(0) for at_cut in side), F.lit(0)) for side in ([time > c for c in cuts], [time >= c for c in cuts]))
+    dealt = F.pmod(F.xxhash64("booking_id", *([tiebreak] if tiebreak else [])), last - first + 1)
+    shard = F.when(time.isNull(), shards - 1).otherwise(first + dealt).cast("int")
+    ranged = silver.repartitionById(shards, shard).sortWithinPartitions(F.col("booking_ts").asc_nulls_last(), F.col("booking_id").asc_nulls_last())
+    landing_format(ranged).write.mode("errorifexists").json(path, compression=compression)
     # The writer makes no file for a shard without rows.
     fs, folder = file_system(silver.sparkSession, path)
     written = {status.getPath().getName()[:10] for status in fs.listStatus(folder)}

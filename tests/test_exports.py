@@ -77,3 +77,13 @@ def test_relative_landing_paths(spark, tmp_path, monkeypatch):
     assert local[0] == "p000/a.json"
     remote = [r[0] for r in df.select(relative_path(F.col("p"), "s3a://bucket/in/landing")).collect()]
     assert remote[1] == "p001/b.json"
+
+
+def test_bookings_of_one_moment_fill_all_shards(spark, sf0001):
+    # Made up for the test: every booking is moved to one moment.
+    silver = bookings.keyed_silver(spark, sf0001).withColumn("booking_ts", F.lit("2025-11-03 10:00:00").cast("timestamp"))
+    path = f"{tempfile.mkdtemp(prefix='burst-')}/out"
+    export.export_shards(silver, path, 8, tiebreak=bookings.RECORD_KEY, compression="gzip")
+    assert len(glob.glob(f"{path}/part-*.json.gz")) == 8
+    rows = [r["rows"] for r in export.shard_summary(spark, path).collect()]
+    assert sum(rows) == silver.count() and min(rows) * 2 > max(rows)
