@@ -19,10 +19,17 @@ def landing_file_audit(records: DataFrame) -> DataFrame:
     """Per landed file: records, NULL ids, exact repeats, distinct ids, unreadable times and the time range.
 
     Rows are first folded to distinct rows (all columns, NULLs equal) with
-    their multiplicity; every per-file figure is then summed from those.
+    their multiplicity; every per-file figure is then summed from those. Rows
+    are told apart by file, booking id and a 128-bit hash of all columns, so
+    only these and the two times move, not whole records.
     """
-    distinct_rows = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("__n"))
-    parsed = parse_landing_ts("booking_ts")
+    # A hash passes over NULLs, so which columns are NULL is hashed too.
+    values = [*[F.col(c) for c in records.columns], *[F.col(c).isNull() for c in records.columns]]
+    digest = [F.xxhash64(F.lit(seed), *values).alias(f"__h{seed}") for seed in (1, 2)]
+    parsed = F.col("__ts")
+    distinct_rows = records.withColumn("__ts", parse_landing_ts("booking_ts")).groupBy("source_file", "booking_id", *digest).agg(
+        F.count(F.lit(1)).alias("__n"), F.max("landed_at").alias("landed_at"), F.max("__ts").alias("__ts")
+    )
     return distinct_rows.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"),
         F.sum("__n").cast("bigint").alias("records"),

@@ -26,3 +26,16 @@ def test_numbered_copies_are_read_from_stored_counts(spark):
 
 def test_corrected_fields_group_only_bookings_that_came_again(spark, sf0001, plan):
     assert "LeftSemi" in plan(desk.corrected_fields_by_channel(spark, sf0001))
+
+
+def test_file_audit_does_not_move_whole_records(spark, sf0001, plan):
+    moves = [line for line in plan(audits.landing_file_audit(spark, sf0001)).splitlines() if "Exchange" in line]
+    assert moves and not any("weight_kg" in line for line in moves)
+
+
+def test_file_audit_tells_rows_apart_by_where_their_nulls_are(spark, sf0001):
+    # Two made-up records that differ only in which of two columns is NULL, and a copy of the first.
+    one = spark.read.parquet(f"{sf0001}/booking_records.parquet").where("booking_id IS NOT NULL").orderBy("booking_id").limit(1)
+    first, other = (one.withColumns({c: F.lit(1.0 if c == known else None).cast("double") for c in ("teu", "ldm")}) for known in ("teu", "ldm"))
+    found = audits.audit.landing_file_audit(first.union(first).union(other)).first()
+    assert (found.records, found.repeated_rows, found.distinct_ids) == (3, 1, 1)
