@@ -244,6 +244,10 @@ def defect_category_drift(flat: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+# The silver columns that the worklist is made from, besides the booking id.
+WORKLIST_INPUTS = ["customer_id", "channel", "lane", "departure_ts", "defect_reason", "first_time_right", "cancelled"]
+
+
 def correction_worklist(current: DataFrame, flat: DataFrame, now: datetime) -> DataFrame:
     """Current bookings that failed, aren't cancelled and depart after ``now``, soonest first, with the latest usable answer.
 

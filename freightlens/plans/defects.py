@@ -65,4 +65,5 @@ def correction_worklist(spark: SparkSession, data_dir: str, now: datetime = date
     """Failed bookings that can still be corrected before they depart, as known at ``now``; later landings and answers don't count."""
     landed = booking_records(spark, data_dir).where(F.col("landed_at") <= F.lit(now))
     answers = read_table(spark, data_dir, "defect_answers").where(F.col("requested_at") <= F.lit(now))
-    return defects.correction_worklist(current.current_bookings(landed), defects.flatten_defect_answers(answers), now)
+    latest = current.current_columns(landed, defects.WORKLIST_INPUTS)
+    return defects.correction_worklist(latest, defects.flatten_defect_answers(answers), now)

@@ -39,3 +39,7 @@ def test_file_audit_tells_rows_apart_by_where_their_nulls_are(spark, sf0001):
     first, other = (one.withColumns({c: F.lit(1.0 if c == known else None).cast("double") for c in ("teu", "ldm")}) for known in ("teu", "ldm"))
     found = audits.audit.landing_file_audit(first.union(first).union(other)).first()
     assert (found.records, found.repeated_rows, found.distinct_ids) == (3, 1, 1)
+
+
+def test_worklist_reads_only_its_own_columns(spark, sf0001, plan):
+    assert "weight_kg" not in plan(defects.correction_worklist(spark, sf0001))
