@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,35 +13,53 @@ from freightlens.operators.forecast import MODES
 from freightlens.schema import LANDING_COLUMNS, SILVER_COLUMNS
 
 
-def latest_landing(records: DataFrame) -> DataFrame:
-    """The distinct silver rows of each booking's last landing, with ``first_landed``. Rows move once, by booking id."""
+def latest_landing(records: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """The distinct silver rows of each booking's last landing, with ``first_landed``. Rows move once, by booking id.
+
+    With ``columns``, only these are read and moved, and rows that are equal in them count as one.
+    """
     booking = Window.partitionBy("booking_id")
     silver = clean_bookings(records, keep=["landed_at"])
     dated = silver.withColumns({"first_landed": F.min("landed_at").over(booking), "last_landed": F.max("landed_at").over(booking)})
-    return dated.where("landed_at = last_landed").select(*SILVER_COLUMNS, "first_landed").distinct()
+    return dated.where("landed_at = last_landed").select(*columns, "first_landed").distinct()
+
+
+# What bookings are compared by to find those made twice.
+COMPARED = ["booking_id", "customer_id", "lane", "mode", "booking_ts", "weight_kg", "cancelled"]
 
 
 def double_bookings(latest: DataFrame, hours: int = 24, tenths: int = 9) -> DataFrame:
     """Bookings that seem to repeat an earlier one of the same customer, lane and mode, with the latest such one.
 
     The earlier one came at most ``hours`` before, and the lighter of the two weighs at least ``tenths`` tenths of the heavier.
-    Rows meet in cells of time and weight, each with the neighbouring ones, so a large customer isn't compared as a whole.
+    Rows meet in cells of time and weight, so a large customer isn't compared as a whole. A cell is three times as wide
+    as a pair can be apart, so most rows look into one or two of them.
     """
     span = hours * 3600 * 1_000_000
     rows = latest.where(~F.coalesce("cancelled", F.lit(False)) & (F.col("weight_kg") > 0) & F.col("booking_ts").isNotNull()).select(
-        "customer_id", "lane", "mode", "booking_id", "booking_ts", F.col("weight_kg").try_cast("decimal(38,12)").alias("weight"),
-        F.unix_micros("booking_ts").alias("at"), F.floor(F.unix_micros("booking_ts") / span).alias("time_cell"),
-        F.floor(F.log("weight_kg") / F.log(F.lit(10 / tenths)) / 1.01).alias("weight_cell"),
+        "customer_id", "lane", "mode", "booking_id", "weight_kg", F.unix_micros("booking_ts").alias("at"),
     )
+    # Weights of a pair are less than one step apart.
+    step = F.log("weight_kg") / F.log(F.lit(10 / tenths)) / 1.01
+
+    def time_cell(at: Column) -> Column:
+        return F.floor(at / (3 * span))
+
+    def cells(*values: Column) -> Column:
+        return F.explode(F.array_distinct(F.array(*values)))
+
     keys = ["customer_id", "lane", "mode", "time_cell", "weight_cell"]
-    earlier = rows.select(*keys, *[F.col(c).alias(f"earlier_{c}") for c in ("booking_id", "booking_ts", "weight", "at")])
-    near = rows.withColumn("time_cell", F.explode(F.array("time_cell", F.col("time_cell") - 1)))
-    near = near.withColumn("weight_cell", F.explode(F.array("weight_cell", F.col("weight_cell") - 1, F.col("weight_cell") + 1)))
+    earlier = rows.withColumns({"time_cell": time_cell(F.col("at")), "weight_cell": F.floor(step / 3)})
+    earlier = earlier.select(*keys, *[F.col(c).alias(f"earlier_{c}") for c in ("booking_id", "weight_kg", "at")])
+    near = rows.withColumn("time_cell", cells(time_cell(F.col("at")), time_cell(F.col("at") - span)))
+    near = near.withColumn("weight_cell", cells(F.floor((step - 1) / 3), F.floor((step + 1) / 3)))
     before = (F.col("earlier_at") < F.col("at")) | (F.col("earlier_at") == F.col("at")) & (F.col("earlier_booking_id") < F.col("booking_id"))
-    alike = F.least("weight", "earlier_weight") * 10 >= F.greatest("weight", "earlier_weight") * tenths
+    weight, earlier_weight = (F.col(c).try_cast("decimal(38,12)") for c in ("weight_kg", "earlier_weight_kg"))
+    alike = F.least(weight, earlier_weight) * 10 >= F.greatest(weight, earlier_weight) * tenths
     pairs = near.join(earlier, keys).where(
         (F.col("booking_id") != F.col("earlier_booking_id")) & before & (F.col("at") - F.col("earlier_at") <= span) & alike
     )
+    pairs = pairs.withColumn("earlier_booking_ts", F.timestamp_micros("earlier_at"))
     last = F.max(F.struct("earlier_booking_ts", "earlier_booking_id")).alias("e")
     return pairs.groupBy("booking_id").agg(last).select("booking_id", "e.earlier_booking_id", "e.earlier_booking_ts")
 

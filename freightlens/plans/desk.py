@@ -14,7 +14,7 @@ from freightlens.sources.tables import read_table
 
 def suspected_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings that a customer seems to have made twice under different ids."""
-    return desk.double_bookings(desk.latest_landing(booking_records(spark, data_dir)))
+    return desk.double_bookings(desk.latest_landing(booking_records(spark, data_dir), desk.COMPARED))
 
 
 def departure_load_outlook(spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 12, 12, tzinfo=UTC)) -> DataFrame:

@@ -43,3 +43,7 @@ def test_file_audit_tells_rows_apart_by_where_their_nulls_are(spark, sf0001):
 
 def test_worklist_reads_only_its_own_columns(spark, sf0001, plan):
     assert "weight_kg" not in plan(defects.correction_worklist(spark, sf0001))
+
+
+def test_double_bookings_read_only_what_they_compare(spark, sf0001, plan):
+    assert "defect_reason" not in plan(desk.suspected_double_bookings(spark, sf0001))
