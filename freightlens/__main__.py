@@ -16,7 +16,7 @@ from freightlens.plans import audits, bookings, defects, desk, exports, model, r
 from freightlens.session import build_session
 
 _MODULES = (bookings, reports, audits, serving, defects, desk, model, exports)
-_HELPERS = {"booking_records", "silver", "keyed_silver", "write_silver", "stored_split", "train_logistic", "stored_mart", "published_mart", "published_model"}
+_HELPERS = {"booking_records", "silver", "keyed_silver", "write_silver", "stored_split", "train_logistic", "stored_mart", "published_mart", "published_model", "published_training"}
 
 
 def jobs() -> dict:

@@ -87,6 +87,12 @@ def published(spark, sf0001):
     return model.published_model(spark, sf0001)
 
 
+def test_split_is_published_with_its_model(spark, sf0001, published):
+    trained = model.published_training(spark, sf0001)
+    kept, split = spark.read.parquet(trained["split"]), model.stratified_split(spark, sf0001)
+    assert trained["logistic"] == published and kept.count() == split.count() and kept.exceptAll(split).isEmpty()
+
+
 def test_scores_equal_the_logistic_formula(spark, sf0001, published):
     """Requests' probabilities, from the model's coefficients and the training statistics, with pandas."""
     fitted = models.load(published)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from freightlens.functions.running import running_totals
 from freightlens.operators import features
 from freightlens.plans import audits, defects, desk
+from freightlens.session import work_dir
 
 
 @pytest.fixture
@@ -47,3 +49,9 @@ def test_worklist_reads_only_its_own_columns(spark, sf0001, plan):
 
 def test_double_bookings_read_only_what_they_compare(spark, sf0001, plan):
     assert "defect_reason" not in plan(desk.suspected_double_bookings(spark, sf0001))
+
+
+def test_running_totals_do_not_move_stored_rows_again(spark, plan):
+    rows = spark.range(100).selectExpr("id % 2 AS k", "id AS i", "1L AS n")
+    moves = [line for line in plan(running_totals(rows, ["k"], "i", "n", work_dir(spark, "running"))).splitlines() if "Exchange" in line]
+    assert moves and all("BroadcastExchange" in line for line in moves)
